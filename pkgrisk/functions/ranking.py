@@ -38,8 +38,9 @@ def cumulative_counts(
     that come strictly earlier in ``order``; ``through`` adds the row's own
     weight. Order expressions may carry ``asc``/``desc`` and null placement.
 
-    The histogram is checkpointed after range partitioning so that the slice
-    of each row is fixed data, and a retried task sees the same slices.
+    The histogram is written to the shared work folder after range
+    partitioning, so the slice of each row is fixed data and a retried task
+    sees the same slices.
     """
     spark = hist.sparkSession
     if slices is None:
@@ -51,10 +52,9 @@ def cumulative_counts(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id())
     )
-    from ..tables import work_dir
+    from ..tables import materialize
 
-    work_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranked-slices")
 
     per_slice = ranged.groupBy(_PID, *group_cols).agg(F.sum(weight_col).alias("_slice_weight"))
     offsets = per_slice.withColumn(

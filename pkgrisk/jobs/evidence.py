@@ -99,16 +99,13 @@ def index_version_changes(spark: SparkSession, root: str) -> DataFrame:
 def ingest_downloads(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate download rows and write clean and quarantine tables.
 
-    The clean table is partitioned by repository. The job writes both tables
-    twice (a rerun on the same input) and returns the clean table as read
-    back, which the rerun leaves unchanged.
+    The clean table is partitioned by repository. Both tables are written in
+    overwrite mode from a deterministic split, so rerunning on the same
+    input leaves them unchanged. Returns the clean table as read back.
     """
     out_dir = out_dir or fresh_dir(spark, "ingest_downloads")
     raw = read_table(spark, root, "downloads")
-    for _ in range(2):
-        clean, quarantine = E.split_downloads(raw)
-        clean.write.mode("overwrite").partitionBy("repository").parquet(f"{out_dir}/clean")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    E.write_ingested(raw, out_dir)
     back = spark.read.schema(raw.schema).parquet(f"{out_dir}/clean")
     return back.select(*E.DOWNLOAD_COLUMNS)
 

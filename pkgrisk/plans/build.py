@@ -12,8 +12,10 @@ batch; batches only bound how much work a failure can lose:
 4. Weights come from the probe package's assessment: a metric the probe
    cannot get weighs 0. They are computed once per run and shared by all
    batches, so the batch count cannot change a score.
-5. Each unfinished batch is cleaned, scored, stamped and staged. A batch
-   whose stage folders are complete is skipped on a rerun.
+5. The unfinished batches are cleaned, scored, stamped and staged, one job
+   per output table writing one partition per batch (dynamic partition
+   overwrite). A batch whose partitions were committed is skipped on a
+   rerun; a job that fails commits nothing.
 6. Assessments are published to the catalog first, scores last, each with
    dynamic partition overwrite of the run's partitions only.
 """
@@ -83,6 +85,15 @@ def _done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def _batch_done(spark: SparkSession, table: str, k: int) -> bool:
+    """A batch is done when its partition of ``table`` was committed.
+
+    Partitions are committed with their job, so a batch folder exists only
+    after the job that wrote it succeeded.
+    """
+    return path_exists(spark, f"{table}/batch={k}")
+
+
 def build_snapshot(
     spark: SparkSession,
     evidence: Evidence,
@@ -100,7 +111,7 @@ def build_snapshot(
     ``stage`` holds the run's intermediate tables; calling again with the
     same ``stage`` resumes, redoing only unfinished batches.
     ``stop_after_batches`` stops the run (raising ``BuildInterrupted``)
-    after that many batches were written in this call.
+    after that many of the unfinished batches were written in this call.
     """
     runtime_version = runtime_version or spark.version
     run_date = latest_download_day(evidence.downloads).first()["run_date"]
@@ -127,21 +138,28 @@ def build_snapshot(
     )
     labels = metric_labels(evidence.metric_catalog)
 
-    written = 0
-    for k in range(1, batches + 1):
-        clean_path = f"{stage}/assessed/batch={k}"
-        scored_path = f"{stage}/scored/batch={k}"
-        if _done(spark, clean_path) and _done(spark, scored_path):
-            continue
-        if stop_after_batches is not None and written >= stop_after_batches:
-            raise BuildInterrupted(f"stopped after {written} batches")
-        part = assessed.where(F.col("batch") == k).drop("batch")
+    pending = [
+        k
+        for k in range(1, batches + 1)
+        if not (_batch_done(spark, f"{stage}/assessed", k) and _batch_done(spark, f"{stage}/scored", k))
+    ]
+    interrupted = stop_after_batches is not None and stop_after_batches < len(pending)
+    if interrupted:
+        pending = pending[:stop_after_batches]
+    if pending:
+        part = assessed.where(F.col("batch").isin(pending))
         part = stamp_run(part, run_date, scorer_version, runtime_version)
         cleaned = order_columns(clean_assessments(part, labels))
-        cleaned.write.mode("overwrite").parquet(clean_path)
         scored = order_columns(score_packages(part, weights))
-        scored.write.mode("overwrite").parquet(scored_path)
-        written += 1
+        for out, path in ((cleaned, f"{stage}/assessed"), (scored, f"{stage}/scored")):
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(path)
+            )
+    if interrupted:
+        raise BuildInterrupted(f"stopped after batches {pending}")
 
     publish_assessed = spark.read.parquet(f"{stage}/assessed").drop("batch")
     publish_scored = spark.read.parquet(f"{stage}/scored").drop("batch")

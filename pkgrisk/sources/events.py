@@ -46,6 +46,37 @@ def split_downloads(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def write_ingested(downloads: DataFrame, out_dir: str) -> None:
+    """Write the clean download table (partitioned by repository) and the quarantine.
+
+    Repeats are dropped once and the tagged rows are written to a staging
+    table, from which both outputs are cut, so the raw rows are read and
+    shuffled once. Overwrite mode makes a rerun replace both tables with
+    the same rows.
+    """
+    from ..tables import materialize
+
+    rows = distinct_downloads(downloads).withColumn("package", clean_name("package"))
+    reason = (
+        F.when(F.col("count").isNull(), F.lit("null_count"))
+        .when(F.col("count") < 0, F.lit("negative_count"))
+    )
+    tagged = materialize(rows.withColumn("reason", reason), "ingest-staging")
+    (
+        tagged.where(F.col("reason").isNull())
+        .select(*DOWNLOAD_COLUMNS)
+        .write.mode("overwrite")
+        .partitionBy("repository")
+        .parquet(f"{out_dir}/clean")
+    )
+    (
+        tagged.where(F.col("reason").isNotNull())
+        .select(*DOWNLOAD_COLUMNS, "reason")
+        .write.mode("overwrite")
+        .parquet(f"{out_dir}/quarantine")
+    )
+
+
 def issue_states(events: DataFrame, as_of=None) -> DataFrame:
     """Current state per issue from its change events.
 

@@ -72,3 +72,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    Cuts the lineage in one job (a reliable RDD checkpoint computes the last
+    stage twice), and a retried task downstream reads fixed data.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
