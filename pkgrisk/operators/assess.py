@@ -15,7 +15,7 @@ NULL unless ``ok``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_name, date_lit, utc_date
@@ -34,44 +34,47 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("package", clean_name("package"))
 
 
-def assess_has_news(universe: DataFrame, release_notes: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Whether a package has substantive release notes as of ``run_date``.
-
-    A note counts when it was published on or before the run date. With no
-    counting note the status is ``na``; when every counting note failed to
-    fetch it is ``error``; otherwise ``ok`` and the value is true when a
-    fetched note has at least 500 characters. ``notes`` counts counting notes.
-    """
+def news_evidence(release_notes: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per package: counting notes, fetched notes, whether a fetched note is long."""
     r = date_lit(run_date)
-    notes = (
-        _keyed(release_notes)
+    return (
+        _keyed(release_notes.select("repository", "package", "published_at", "body", "fetch_error"))
         .where(F.col("published_at").isNotNull() & (utc_date("published_at") <= r))
         .groupBy(*KEY)
         .agg(
-            F.count(F.lit(1)).alias("notes"),
-            F.count(F.when(F.col("fetch_error").isNull(), F.lit(1))).alias("fetched"),
+            F.count(F.lit(1)).alias("_notes"),
+            F.count(F.when(F.col("fetch_error").isNull(), F.lit(1))).alias("_fetched"),
             F.max(
                 F.when(F.col("fetch_error").isNull(), F.char_length("body") >= NEWS_MIN_CHARS)
-            ).alias("long_note"),
+            ).alias("_long_note"),
         )
     )
+
+
+def news_cell() -> dict[str, Column]:
+    """``value, status, notes`` of ``has_news`` from joined ``news_evidence``."""
     status = (
-        F.when(F.col("notes").isNull(), F.lit("na"))
-        .when(F.col("fetched") == 0, F.lit("error"))
+        F.when(F.col("_notes").isNull(), F.lit("na"))
+        .when(F.col("_fetched") == 0, F.lit("error"))
         .otherwise(F.lit("ok"))
     )
-    return (
-        universe.join(notes, KEY, "left")
-        .withColumn("status", status)
-        .select(
-            *KEY,
-            F.when(F.col("status") == "ok", F.coalesce(F.col("long_note"), F.lit(False))).alias(
-                "value"
-            ),
-            "status",
-            F.coalesce(F.col("notes"), F.lit(0)).cast("bigint").alias("notes"),
-        )
-    )
+    return {
+        "value": F.when(status == "ok", F.coalesce(F.col("_long_note"), F.lit(False))),
+        "status": status,
+        "notes": F.coalesce(F.col("_notes"), F.lit(0)).cast("bigint"),
+    }
+
+
+def assess_has_news(universe: DataFrame, release_notes: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Whether a package has substantive release notes as of ``run_date``.
+
+    A note counts when it was published on or before the run date. With no
+    counting note the status is ``na``; when every counting note failed to
+    fetch it is ``error``; otherwise ``ok`` and the value is true when a
+    fetched note has at least 500 characters. ``notes`` counts counting notes.
+    """
+    j = universe.join(news_evidence(release_notes, run_date), KEY, "left")
+    return j.select(*KEY, *[c.alias(n) for n, c in news_cell().items()])
 
 
 def _downloads_in_window(downloads: DataFrame, run_date, days: int) -> DataFrame:
@@ -79,27 +82,50 @@ def _downloads_in_window(downloads: DataFrame, run_date, days: int) -> DataFrame
     return downloads.where((F.col("day") <= r) & (F.col("day") > F.date_sub(r, days)))
 
 
-def assess_yearly_downloads(
-    universe: DataFrame, downloads: DataFrame, run_date=DEFAULT_RUN_DATE
-) -> DataFrame:
-    """Downloads in the 365 days ending at ``run_date``; always ``ok``, 0 when none."""
+def yearly_downloads_evidence(downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per package: downloads in the 365 days ending at ``run_date``, repeats once."""
     window = _downloads_in_window(
         downloads.select("download_id", "repository", "package", "day", "count"),
         run_date,
         DOWNLOAD_WINDOW_DAYS,
     )
-    totals = (
-        _keyed(distinct_downloads(window))
-        .groupBy(*KEY)
-        .agg(F.sum("count").alias("total"))
-    )
-    return universe.join(totals, KEY, "left").select(
-        *KEY,
-        F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("value"),
-        F.lit("ok").alias("status"),
+    return _keyed(distinct_downloads(window)).groupBy(*KEY).agg(F.sum("count").alias("_total"))
+
+
+def yearly_downloads_cell() -> dict[str, Column]:
+    return {
+        "value": F.coalesce(F.col("_total"), F.lit(0)).cast("bigint"),
+        "status": F.lit("ok"),
+    }
+
+
+def assess_yearly_downloads(
+    universe: DataFrame, downloads: DataFrame, run_date=DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Downloads in the 365 days ending at ``run_date``; always ``ok``, 0 when none."""
+    j = universe.join(yearly_downloads_evidence(downloads, run_date), KEY, "left")
+    return j.select(*KEY, *[c.alias(n) for n, c in yearly_downloads_cell().items()])
+
+
+def close_rate_evidence(issues: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per package: issues opened by ``run_date`` and how many are closed at it."""
+    r = date_lit(run_date)
+    opened = issues.where(utc_date("opened_at") <= r)
+    states = issue_states(opened, as_of=run_date)
+    return states.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_issues"),
+        F.count(F.when(F.col("state") == "closed", F.lit(1))).alias("_closed"),
     )
 
 
+def close_rate_cell() -> dict[str, Column]:
+    return {
+        "value": (F.col("_closed") / F.col("_issues")).cast("double"),
+        "status": F.when(F.col("_issues").isNull(), F.lit("na")).otherwise(F.lit("ok")),
+        "issues": F.coalesce(F.col("_issues"), F.lit(0)).cast("bigint"),
+    }
+
+
 def assess_issue_close_rate(universe: DataFrame, issues: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Share of a package's issues that are closed at ``run_date``.
 
@@ -107,48 +133,38 @@ def assess_issue_close_rate(universe: DataFrame, issues: DataFrame, run_date=DEF
     of its latest stated event up to the run date, open when there is none.
     ``na`` when the package has no counted issue.
     """
-    r = date_lit(run_date)
-    opened = issues.where(utc_date("opened_at") <= r)
-    states = issue_states(opened, as_of=run_date)
-    rates = states.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.count(F.when(F.col("state") == "closed", F.lit(1))).alias("closed"),
-    )
-    return universe.join(rates, KEY, "left").select(
-        *KEY,
-        (F.col("closed") / F.col("issues")).cast("double").alias("value"),
-        F.when(F.col("issues").isNull(), F.lit("na")).otherwise(F.lit("ok")).alias("status"),
-        F.coalesce(F.col("issues"), F.lit(0)).cast("bigint").alias("issues"),
-    )
+    j = universe.join(close_rate_evidence(issues, run_date), KEY, "left")
+    return j.select(*KEY, *[c.alias(n) for n, c in close_rate_cell().items()])
 
 
-def assess_days_idle(universe: DataFrame, downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Days between a package's last download day (up to ``run_date``) and ``run_date``."""
+def idle_evidence(downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per package: the last download day on or before ``run_date``."""
     r = date_lit(run_date)
-    last = (
+    return (
         _keyed(downloads.select("repository", "package", "day").where(F.col("day") <= r))
         .groupBy(*KEY)
-        .agg(F.max("day").alias("last_day"))
-    )
-    return universe.join(last, KEY, "left").select(
-        *KEY,
-        F.datediff(r, F.col("last_day")).cast("int").alias("value"),
-        F.when(F.col("last_day").isNull(), F.lit("na")).otherwise(F.lit("ok")).alias("status"),
+        .agg(F.max("day").alias("_last_day"))
     )
 
 
-def assess_test_coverage(
-    universe: DataFrame, coverage_reports: DataFrame, run_date=DEFAULT_RUN_DATE
-) -> DataFrame:
-    """Latest reported coverage as of ``run_date``.
+def idle_cell(run_date=DEFAULT_RUN_DATE) -> dict[str, Column]:
+    return {
+        "value": F.datediff(date_lit(run_date), F.col("_last_day")).cast("int"),
+        "status": F.when(F.col("_last_day").isNull(), F.lit("na")).otherwise(F.lit("ok")),
+    }
 
-    The latest report (ties to the greatest ``report_id``) decides: ``na``
-    without a report, ``error`` when its fraction is NULL, NaN or outside
-    [0, 1], else ``ok``.
-    """
+
+def assess_days_idle(universe: DataFrame, downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Days between a package's last download day (up to ``run_date``) and ``run_date``."""
+    j = universe.join(idle_evidence(downloads, run_date), KEY, "left")
+    return j.select(*KEY, *[c.alias(n) for n, c in idle_cell(run_date).items()])
+
+
+def coverage_evidence(coverage_reports: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per package: the latest coverage report on or before ``run_date``."""
     r = date_lit(run_date)
-    latest = (
-        _keyed(coverage_reports)
+    return (
+        _keyed(coverage_reports.select("repository", "package", "reported_at", "report_id", "fraction"))
         .where(utc_date("reported_at") <= r)
         .groupBy(*KEY)
         .agg(
@@ -158,37 +174,51 @@ def assess_test_coverage(
                     F.col("report_id").alias("id"),
                     F.col("fraction").alias("fraction"),
                 )
-            ).alias("latest")
+            ).alias("_latest")
         )
     )
-    f = F.col("latest.fraction")
+
+
+def coverage_cell() -> dict[str, Column]:
+    f = F.col("_latest.fraction")
     status = (
-        F.when(F.col("latest").isNull(), F.lit("na"))
+        F.when(F.col("_latest").isNull(), F.lit("na"))
         .when(f.isNull() | F.isnan(f) | (f < 0) | (f > 1), F.lit("error"))
         .otherwise(F.lit("ok"))
     )
-    return (
-        universe.join(latest, KEY, "left")
-        .withColumn("status", status)
-        .select(
-            *KEY,
-            F.when(F.col("status") == "ok", f).cast("double").alias("value"),
-            "status",
-        )
-    )
+    return {"value": F.when(status == "ok", f).cast("double"), "status": status}
 
 
-def _cell(df: DataFrame, name: str, error_message: str) -> DataFrame:
-    """Wrap ``value, status`` into the assessment cell struct."""
-    return df.select(
-        *KEY,
-        F.struct(
-            F.col("value").alias("value"),
-            F.col("status").alias("status"),
-            F.when(F.col("status") == "error", F.lit(error_message)).cast("string").alias("error"),
-            F.lit(None).cast("string").alias("trace"),
-        ).alias(name),
-    )
+def assess_test_coverage(
+    universe: DataFrame, coverage_reports: DataFrame, run_date=DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Latest reported coverage as of ``run_date``.
+
+    The latest report (ties to the greatest ``report_id``) decides: ``na``
+    without a report, ``error`` when its fraction is NULL, NaN or outside
+    [0, 1], else ``ok``.
+    """
+    j = universe.join(coverage_evidence(coverage_reports, run_date), KEY, "left")
+    return j.select(*KEY, *[c.alias(n) for n, c in coverage_cell().items()])
+
+
+#: Error message stored in a failed cell, per metric that can fail.
+ERROR_MESSAGES = {
+    "has_news": "release notes could not be fetched",
+    "test_coverage": "coverage report unusable",
+}
+
+
+def _as_cell(name: str, cell: dict[str, Column]) -> Column:
+    """The assessment cell struct of one metric."""
+    return F.struct(
+        cell["value"].alias("value"),
+        cell["status"].alias("status"),
+        F.when(cell["status"] == "error", F.lit(ERROR_MESSAGES.get(name, "assessment failed")))
+        .cast("string")
+        .alias("error"),
+        F.lit(None).cast("string").alias("trace"),
+    ).alias(name)
 
 
 def assess_packages(
@@ -201,31 +231,31 @@ def assess_packages(
 ) -> DataFrame:
     """Assess every package of ``universe`` on all five metrics.
 
-    ``universe`` holds ``repository, package`` (and may carry ``version``).
-    Output: the universe columns, ``run_date``, then one cell
-    ``struct<value, status, error, trace>`` per metric in ``METRICS`` order.
-    A failed metric stays in its cell with status ``error``.
+    ``universe`` holds ``repository, package`` (and may carry ``version``),
+    one row per package. Output: the universe columns, ``run_date``, then
+    one cell ``struct<value, status, error, trace>`` per metric in
+    ``METRICS`` order. A failed metric stays in its cell with status
+    ``error``. The five evidence aggregations are joined onto the universe
+    once each, all on the same key.
     """
-    keys = universe.select(*KEY).distinct()
+    evidence = [
+        news_evidence(release_notes, run_date),
+        yearly_downloads_evidence(downloads, run_date),
+        close_rate_evidence(issues, run_date),
+        idle_evidence(downloads, run_date),
+        coverage_evidence(coverage_reports, run_date),
+    ]
+    out = universe
+    for ev in evidence:
+        out = out.join(ev, KEY, "left")
     cells = {
-        "has_news": _cell(
-            assess_has_news(keys, release_notes, run_date), "has_news", "release notes could not be fetched"
-        ),
-        "yearly_downloads": _cell(
-            assess_yearly_downloads(keys, downloads, run_date), "yearly_downloads", ""
-        ),
-        "issue_close_rate": _cell(
-            assess_issue_close_rate(keys, issues, run_date), "issue_close_rate", ""
-        ),
-        "days_idle": _cell(assess_days_idle(keys, downloads, run_date), "days_idle", ""),
-        "test_coverage": _cell(
-            assess_test_coverage(keys, coverage_reports, run_date),
-            "test_coverage",
-            "coverage report unusable",
-        ),
+        "has_news": news_cell(),
+        "yearly_downloads": yearly_downloads_cell(),
+        "issue_close_rate": close_rate_cell(),
+        "days_idle": idle_cell(run_date),
+        "test_coverage": coverage_cell(),
     }
-    out = universe
-    for m in METRICS:
-        out = out.join(cells[m], KEY, "left")
     extra = [c for c in universe.columns if c not in KEY]
-    return out.select(*KEY, *extra, date_lit(run_date).alias("run_date"), *METRICS)
+    return out.select(
+        *KEY, *extra, date_lit(run_date).alias("run_date"), *[_as_cell(m, cells[m]) for m in METRICS]
+    )

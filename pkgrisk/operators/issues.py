@@ -70,11 +70,14 @@ def merge_issue_events(target: DataFrame | None, seen: DataFrame | None, events:
 
     ``target`` is the state table (``issue_id`` key plus the mergeable
     ``cur`` struct), ``seen`` the ids of events merged so far. Events
-    already seen, or repeated, are ignored, so re-merging changes nothing;
+    already seen, or repeated (repeats are exact copies, dropped as equal
+    rows), are ignored, so re-merging changes nothing;
     every field is a maximum, minimum or sum, so merging in any order or in
     any number of merges gives the same table. Returns ``(target, seen)``.
     """
-    fresh = events.dropDuplicates(["event_id"])
+    fresh = events.select(
+        "event_id", "issue_id", "repository", "package", "opened_at", "updated_at", "state"
+    ).distinct()
     if seen is not None:
         fresh = fresh.join(seen, "event_id", "left_anti")
     delta = _state_rows(fresh)

@@ -20,12 +20,15 @@ DOWNLOAD_COLUMNS = (
 
 
 def distinct_downloads(downloads: DataFrame) -> DataFrame:
-    """Drop repeated download rows (rows sharing a ``download_id`` are copies).
+    """Drop repeated download rows.
 
-    The shuffle is keyed by ``download_id``, which spreads evenly even when
-    one package holds a large share of all rows.
+    Rows sharing a ``download_id`` are exact copies, so dropping equal rows
+    of the projected columns drops exactly the repeats. That is a hash
+    aggregation on the row (keyed through ``download_id``, which spreads
+    evenly even when one package holds a large share of all rows), cheaper
+    than keeping the first row per id, which needs a sort.
     """
-    return downloads.dropDuplicates(["download_id"])
+    return downloads.distinct()
 
 
 def split_downloads(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,15 +38,20 @@ def split_downloads(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``download_id``, package trimmed. Quarantined rows carry ``reason``
     ``'null_count'`` or ``'negative_count'``.
     """
-    rows = distinct_downloads(downloads).withColumn("package", clean_name("package"))
+    tagged = _tag_downloads(downloads)
+    clean = tagged.where(F.col("reason").isNull()).select(*DOWNLOAD_COLUMNS)
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(*DOWNLOAD_COLUMNS, "reason")
+    return clean, quarantine
+
+
+def _tag_downloads(downloads: DataFrame) -> DataFrame:
+    """Distinct rows, package trimmed, with the quarantine ``reason`` or NULL."""
+    rows = distinct_downloads(downloads.select(*DOWNLOAD_COLUMNS)).withColumn("package", clean_name("package"))
     reason = (
         F.when(F.col("count").isNull(), F.lit("null_count"))
         .when(F.col("count") < 0, F.lit("negative_count"))
     )
-    tagged = rows.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).select(*DOWNLOAD_COLUMNS)
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*DOWNLOAD_COLUMNS, "reason")
-    return clean, quarantine
+    return rows.withColumn("reason", reason)
 
 
 def write_ingested(downloads: DataFrame, out_dir: str) -> None:
@@ -56,12 +64,7 @@ def write_ingested(downloads: DataFrame, out_dir: str) -> None:
     """
     from ..tables import materialize
 
-    rows = distinct_downloads(downloads).withColumn("package", clean_name("package"))
-    reason = (
-        F.when(F.col("count").isNull(), F.lit("null_count"))
-        .when(F.col("count") < 0, F.lit("negative_count"))
-    )
-    tagged = materialize(rows.withColumn("reason", reason), "ingest-staging")
+    tagged = materialize(_tag_downloads(downloads), "ingest-staging")
     (
         tagged.where(F.col("reason").isNull())
         .select(*DOWNLOAD_COLUMNS)
