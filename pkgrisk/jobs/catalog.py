@@ -142,6 +142,15 @@ def build_snapshot(spark: SparkSession, root: str, batches: int = B.DEFAULT_BATC
     return B.build_snapshot(spark, _evidence(spark, root), f"{base}/catalog", f"{base}/stage", batches=batches)
 
 
+def evidence_score_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed package scored from the evidence at the run date, with its percentile.
+
+    The run a catalog would publish, computed end to end as one query:
+    dated by the last download day, weighted by the probe package.
+    """
+    return B.run_scores(spark, _evidence(spark, root))
+
+
 def restart_build_snapshot(
     spark: SparkSession, root: str, stop_after_batches: int = 3, batches: int = B.DEFAULT_BATCHES
 ) -> DataFrame:

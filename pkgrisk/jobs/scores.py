@@ -126,6 +126,11 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_score_quantiles(_runs(spark, root))
 
 
+def metric_score_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Scored packages, mean, minimum and maximum per repository, run and metric."""
+    return R.metric_score_summary(_runs(spark, root))
+
+
 def score_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Packages per score band, repository and run."""
     return R.score_distribution(R.with_pkg_score(_runs(spark, root)))

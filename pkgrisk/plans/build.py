@@ -33,9 +33,10 @@ from ..operators.assess import assess_packages
 from ..operators.catalog import broadcast_if_small, latest_snapshot, read_catalog, write_snapshot
 from ..operators.cleanup import clean_assessments, metric_labels, order_columns, stamp_run
 from ..operators.downloads import latest_download_day
+from ..operators.history import add_percentile
 from ..operators.scoring import derive_weights, score_packages, weights_as_dict
 from ..sources.index import current_package_index
-from ..tables import METRICS, path_exists
+from ..tables import METRICS, materialize, path_exists
 
 #: Number of batches a run is split into.
 DEFAULT_BATCHES = 8
@@ -81,6 +82,56 @@ def batch_assignment(packages: DataFrame, batches: int = DEFAULT_BATCHES) -> Dat
     )
 
 
+def run_date_of(evidence: Evidence):
+    """The run date: the last day with download data (one small aggregate action)."""
+    run_date = latest_download_day(evidence.downloads.select("day")).first()["run_date"]
+    if run_date is None:
+        raise ValueError("downloads hold no day to date the run")
+    return run_date
+
+
+def run_scores(
+    spark: SparkSession,
+    evidence: Evidence,
+    probe: str = DEFAULT_PROBE,
+    probe_repository: str = DEFAULT_PROBE_REPOSITORY,
+    run_date=None,
+) -> DataFrame:
+    """Score every listed package from the evidence, with its percentile, without publishing.
+
+    The steps of a build in one pass: the run date (the last download day
+    unless given), the current listing, one assessment of every package
+    written to the shared work folder (it is read twice, by the probe's
+    weights and by the scoring, and a retried task reads fixed data), the
+    probe-derived weights, the scores, and each score's percentile among the
+    non-null scores of its repository. Output: ``repository, package,
+    version, run_date, pkg_score``, one score per metric and ``percentile``.
+    """
+    if run_date is None:
+        run_date = run_date_of(evidence)
+    universe = current_package_index(evidence.package_index).select("repository", "package", "version")
+    assessed = materialize(
+        assess_packages(
+            universe,
+            evidence.release_notes,
+            evidence.downloads,
+            evidence.issues,
+            evidence.coverage_reports,
+            run_date,
+        ),
+        "run-assessed",
+    )
+    weights = weights_as_dict(
+        derive_weights(assessed, evidence.metric_catalog, probe, probe_repository, run_date)
+    )
+    scored = score_packages(assessed, weights).select(
+        "repository", "package", "version", "run_date", "pkg_score", *METRICS
+    )
+    return add_percentile(scored, ["repository", "run_date"]).select(
+        "repository", "package", "version", "run_date", "pkg_score", *METRICS, "percentile"
+    )
+
+
 def _done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
@@ -114,10 +165,7 @@ def build_snapshot(
     after that many of the unfinished batches were written in this call.
     """
     runtime_version = runtime_version or spark.version
-    run_date = latest_download_day(evidence.downloads).first()["run_date"]
-    if run_date is None:
-        raise ValueError("downloads hold no day to date the run")
-
+    run_date = run_date_of(evidence)
     universe = current_package_index(evidence.package_index).select("repository", "package", "version")
     assessed_path = f"{stage}/assessed_raw"
     if not _done(spark, assessed_path):

@@ -112,3 +112,24 @@ def test_build_is_independent_of_batches_and_restarts(spark, scratch):
     assert again == eight
     assessed = spark.read.parquet(f"{base}/catalog/assessed")
     assert "trace" not in assessed.schema["has_news"].dataType.fieldNames()
+
+
+def test_one_pass_scores_equal_the_published_build(spark, scratch):
+    root = data_dir("sf0.001")
+    built = _build(spark, os.path.join(scratch, "one-pass")).select(
+        "repository", "package", "version", "run_date", "pkg_score"
+    )
+    one_pass = jc.evidence_score_percentile(spark, root)
+    cols = ["repository", "package", "version", "run_date", "pkg_score"]
+    assert sorted(map(tuple, one_pass.select(*cols).collect())) == sorted(map(tuple, built.collect()))
+    weights = {r.metric: r.weight for r in B.derive_weights(
+        spark.read.parquet(f"{scratch}/one-pass/stage/assessed_raw"),
+        jc._evidence(spark, root).metric_catalog,
+        B.DEFAULT_PROBE,
+        B.DEFAULT_PROBE_REPOSITORY,
+        one_pass.first().run_date,
+    ).collect()}
+    # the probe lacks at least one metric here, so the weighting is exercised
+    assert 0.0 in weights.values() and 1.0 in weights.values()
+    pct = [r.percentile for r in one_pass.collect() if r.percentile is not None]
+    assert pct and max(pct) == 100.0 and min(pct) > 0.0
