@@ -42,9 +42,14 @@ def _cell(metric: str | Column) -> Column:
 
 
 def usable_value(metric: str, cell: Column | None = None) -> Column:
-    """True when the cell is non-null, ``ok`` and holds a non-null, non-NaN value."""
+    """True when the cell is non-null, ``ok`` and holds a non-null, non-NaN value.
+
+    Only the ``status`` and ``value`` fields are referenced (a NULL cell has
+    a NULL status, so it fails the status test), which lets the Parquet scan
+    read just those two leaves and skip the long ``trace`` strings.
+    """
     c = _cell(metric) if cell is None else cell
-    cond = c.isNotNull() & (c["status"] == F.lit("ok")) & c["value"].isNotNull()
+    cond = (c["status"] == F.lit("ok")) & c["value"].isNotNull()
     if metric in _DOUBLE_VALUED:
         cond = cond & ~F.isnan(c["value"])
     return F.coalesce(cond, F.lit(False))

@@ -50,34 +50,54 @@ def snapshot_growth(assessed: DataFrame) -> DataFrame:
     repository's previous run, and removed at the repository's next run when
     its own next run is not that one. Both come from a window over one
     package's runs.
+
+    The assessed rows are shuffled once: they are clustered by repository and
+    package, counted per package and run in place (the clustering satisfies
+    that grouping), and the window over a package's runs reuses the same
+    partitioning. Each marked row then emits at most one ``added`` and one
+    ``removed`` event, counted in one aggregation; the run sizes come from the
+    same per-package counts. A package has one row per run, so no partition
+    holds more than its share of packages.
     """
     cal = broadcast_if_small(run_calendar(assessed).select("repository", "run_date", "prev_run", "next_run"))
-    pr = package_runs(assessed)
+    per_package = (
+        assessed.select("repository", clean_name("package").alias("package"), "run_date")
+        .repartition("repository", "package")
+        .groupBy("repository", "package", "run_date")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     w = Window.partitionBy("repository", "package").orderBy("run_date")
     marked = (
-        pr.withColumn("pkg_prev", F.lag("run_date").over(w))
+        per_package.withColumn("pkg_prev", F.lag("run_date").over(w))
         .withColumn("pkg_next", F.lead("run_date").over(w))
         .join(cal, ["repository", "run_date"], "inner")
     )
-    added = (
-        marked.where(F.col("prev_run").isNotNull() & ~F.col("pkg_prev").eqNullSafe(F.col("prev_run")))
-        .groupBy("repository", "run_date")
-        .agg(F.count(F.lit(1)).alias("added"))
+    event = F.filter(
+        F.array(
+            F.when(
+                F.col("prev_run").isNotNull() & ~F.col("pkg_prev").eqNullSafe(F.col("prev_run")),
+                F.struct(F.col("run_date").alias("at"), F.lit(1).alias("a"), F.lit(0).alias("r")),
+            ),
+            F.when(
+                F.col("next_run").isNotNull() & ~F.col("pkg_next").eqNullSafe(F.col("next_run")),
+                F.struct(F.col("next_run").alias("at"), F.lit(0).alias("a"), F.lit(1).alias("r")),
+            ),
+        ),
+        lambda e: e.isNotNull(),
     )
-    removed = (
-        marked.where(F.col("next_run").isNotNull() & ~F.col("pkg_next").eqNullSafe(F.col("next_run")))
-        .groupBy("repository", F.col("next_run").alias("run_date"))
-        .agg(F.count(F.lit(1)).alias("removed"))
+    changes = (
+        marked.select("repository", F.inline(event))
+        .groupBy("repository", F.col("at").alias("run_date"))
+        .agg(F.sum("a").alias("added"), F.sum("r").alias("removed"))
     )
-    sizes = assessed.groupBy("repository", "run_date").agg(
-        F.count_distinct(clean_name("package")).alias("packages"),
-        F.count(F.lit(1)).alias("rows"),
+    sizes = per_package.groupBy("repository", "run_date").agg(
+        F.count(F.lit(1)).alias("packages"),
+        F.sum("_rows").alias("rows"),
     )
     wr = Window.partitionBy("repository").orderBy("run_date")
     return (
         sizes.join(cal, ["repository", "run_date"], "inner")
-        .join(added, ["repository", "run_date"], "left")
-        .join(removed, ["repository", "run_date"], "left")
+        .join(changes, ["repository", "run_date"], "left")
         .select(
             "repository",
             "run_date",
