@@ -51,18 +51,16 @@ def snapshot_growth(assessed: DataFrame) -> DataFrame:
     its own next run is not that one. Both come from a window over one
     package's runs.
 
-    The assessed rows are shuffled once: they are clustered by repository and
-    package, counted per package and run in place (the clustering satisfies
-    that grouping), and the window over a package's runs reuses the same
-    partitioning. Each marked row then emits at most one ``added`` and one
-    ``removed`` event, counted in one aggregation; the run sizes come from the
-    same per-package counts. A package has one row per run, so no partition
-    holds more than its share of packages.
+    The assessed rows are counted per package and run with map-side
+    combining, so even a key repeated across a large share of the rows
+    reaches the shuffle as one row per task; the window over a package's
+    runs then sees one row per run. Each marked row emits at most one
+    ``added`` and one ``removed`` event, counted in one aggregation, and the
+    run sizes come from the same per-package counts.
     """
     cal = broadcast_if_small(run_calendar(assessed).select("repository", "run_date", "prev_run", "next_run"))
     per_package = (
         assessed.select("repository", clean_name("package").alias("package"), "run_date")
-        .repartition("repository", "package")
         .groupBy("repository", "package", "run_date")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
