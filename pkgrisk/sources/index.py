@@ -183,11 +183,17 @@ def index_version_changes(listings: DataFrame) -> DataFrame:
     ``removed``, ``upgraded``, ``downgraded``, ``same``, or ``unknown`` when
     a version is missing. The listing calendar (one row per listing) is
     small and broadcast after a size check.
+
+    ``listings`` is written once to the shared work folder and read by the
+    calendar, its size check and both sides of the comparison, so the raw
+    index text behind it is parsed once.
     """
     from pyspark.sql import Window
 
     from ..operators.catalog import broadcast_if_small
+    from ..tables import materialize
 
+    listings = materialize(listings, "index-listings")
     cal = listings.select("repository", "listing").distinct()
     w = Window.partitionBy("repository").orderBy("listing")
     cal = broadcast_if_small(
