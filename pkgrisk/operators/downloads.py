@@ -17,7 +17,7 @@ from ..tables import DEFAULT_RUN_DATE
 
 #: Delay in days after which a download row counts as late.
 LATE_AFTER_DAYS = 3
-#: Salt buckets of the two-phase top-k.
+#: Fewest salt buckets of the two-phase top-k.
 TOP_K_SALT = 64
 
 
@@ -61,12 +61,15 @@ def top_downloaded_packages(downloads: DataFrame, k: int = 10, end_date=DEFAULT_
     """The ``k`` most downloaded packages of each repository over the last 365 days.
 
     Two-phase top-k: each repository's packages are first cut to ``k`` per
-    salt bucket (a window over roughly 1/64 of its packages), then the
-    winners of all buckets (at most ``64 * k`` rows) are ranked once.
+    salt bucket (a window over one bucket's share of its packages), then the
+    winners of all buckets (at most ``buckets * k`` rows) are ranked once.
+    The bucket count grows with the session's shuffle parallelism (at least
+    ``TOP_K_SALT``), so a first-phase window stays small on a large cluster.
     """
     totals = download_totals(downloads, end_date, 365).select("repository", "package", F.col("downloads").alias("total"))
     order = [F.col("total").desc(), F.col("package").asc()]
-    bucket = F.pmod(F.xxhash64("package"), F.lit(TOP_K_SALT))
+    parts = int(downloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("package"), F.lit(max(TOP_K_SALT, 2 * parts)))
     local = (
         totals.withColumn("_bucket", bucket)
         .withColumn("_r", F.row_number().over(Window.partitionBy("repository", "_bucket").orderBy(*order)))
