@@ -133,3 +133,16 @@ def test_one_pass_scores_equal_the_published_build(spark, scratch):
     assert 0.0 in weights.values() and 1.0 in weights.values()
     pct = [r.percentile for r in one_pass.collect() if r.percentile is not None]
     assert pct and max(pct) == 100.0 and min(pct) > 0.0
+
+
+def test_split_clean_attach_equals_cleaning_in_place(spark):
+    from pkgrisk.operators.cleanup import attach_metadata, split_metrics
+
+    runs = spark.read.parquet(f"{data_dir('odd')}/assessment_runs.parquet")
+    meta, metrics = split_metrics(runs)
+    assert "has_news" not in meta.columns and "assessment_id" in metrics.columns
+    direct = clean_assessments(runs)
+    rejoined = attach_metadata(meta, clean_assessments(metrics)).select(*direct.columns)
+    assert rejoined.count() == direct.count() == runs.count()
+    assert rejoined.exceptAll(direct).count() == 0
+    assert direct.exceptAll(rejoined).count() == 0
