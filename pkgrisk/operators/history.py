@@ -255,7 +255,9 @@ def add_percentile(scored: DataFrame, group_cols: Sequence[str], score_col: str
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     cum = cumulative_counts(hist, list(group_cols), [F.col(score_col).asc()], "_n")
-    totals = hist.groupBy(*group_cols).agg(F.sum("_n").alias("_total"))
+    # a group's total is its largest running count, read from the written
+    # histogram rather than by scanning and scoring the input again
+    totals = cum.groupBy(*group_cols).agg(F.max("through").alias("_total"))
     pct = cum.join(totals, list(group_cols), "inner").select(
         *group_cols,
         score_col,
