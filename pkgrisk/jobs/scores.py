@@ -87,6 +87,11 @@ def rank_packages(spark: SparkSession, root: str) -> DataFrame:
     return R.rank_packages(read_table(spark, root, "legacy_scored"))
 
 
+def package_risk_profile(spark: SparkSession, root: str, cut1: float = 0.3, cut2: float = 0.6) -> DataFrame:
+    """Each package at its repository's newest run with score, percentile, badge and change."""
+    return R.package_risk_profile(_runs(spark, root), (cut1, cut2))
+
+
 def score_badges(spark: SparkSession, root: str, cut1: float = 0.3, cut2: float = 0.6) -> DataFrame:
     """Risk badge of each package of the legacy snapshot."""
     return R.score_badges(read_table(spark, root, "legacy_scored"), (cut1, cut2))
