@@ -8,6 +8,12 @@ instead of shuffling again. Evidence is filtered by date before any shuffle,
 and the aggregations combine map-side, so a package that holds a large share
 of the evidence rows costs one row per task before the exchange.
 
+Each metric has two parts: ``*_evidence`` aggregates its evidence per
+package, and ``*_cell`` turns that aggregate, once joined to the universe,
+into ``value`` and ``status`` columns. A single-metric assessment joins one
+aggregate; ``assess_packages`` joins all five onto the universe and builds
+every cell in one projection.
+
 Each assessment returns ``repository, package, value, status`` and extra
 counts; ``status`` is ``'ok'``, ``'na'`` or ``'error'`` and ``value`` is
 NULL unless ``ok``.
@@ -93,6 +99,7 @@ def yearly_downloads_evidence(downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -
 
 
 def yearly_downloads_cell() -> dict[str, Column]:
+    """``value, status`` of ``yearly_downloads``: always ``ok``, 0 without downloads."""
     return {
         "value": F.coalesce(F.col("_total"), F.lit(0)).cast("bigint"),
         "status": F.lit("ok"),
@@ -119,6 +126,7 @@ def close_rate_evidence(issues: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFra
 
 
 def close_rate_cell() -> dict[str, Column]:
+    """``value, status, issues`` of ``issue_close_rate``: ``na`` without counted issues."""
     return {
         "value": (F.col("_closed") / F.col("_issues")).cast("double"),
         "status": F.when(F.col("_issues").isNull(), F.lit("na")).otherwise(F.lit("ok")),
@@ -148,6 +156,7 @@ def idle_evidence(downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
 
 
 def idle_cell(run_date=DEFAULT_RUN_DATE) -> dict[str, Column]:
+    """``value, status`` of ``days_idle``: ``na`` without a download day."""
     return {
         "value": F.datediff(date_lit(run_date), F.col("_last_day")).cast("int"),
         "status": F.when(F.col("_last_day").isNull(), F.lit("na")).otherwise(F.lit("ok")),
@@ -180,6 +189,7 @@ def coverage_evidence(coverage_reports: DataFrame, run_date=DEFAULT_RUN_DATE) ->
 
 
 def coverage_cell() -> dict[str, Column]:
+    """``value, status`` of ``test_coverage``: ``error`` for an unusable latest fraction."""
     f = F.col("_latest.fraction")
     status = (
         F.when(F.col("_latest").isNull(), F.lit("na"))
