@@ -52,9 +52,34 @@ def read_keyed_table(spark: SparkSession, target: str, key_cols: Sequence[str])
     return newest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+#: Session setting that names the streaming state store.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+#: State store that keeps state in local RocksDB files with bounded memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_store_unchosen(spark: SparkSession) -> bool:
+    """Whether neither the cluster nor the session has set a state store.
+
+    Given a fallback, the session returns it for a setting nobody set.
+    """
+    return not spark.conf.get(STATE_STORE_KEY, "")
+
+
 def _start(
     agg: DataFrame, checkpoint: str, target: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start ``agg`` in update mode into the keyed sink.
+
+    The deduplication state holds every id seen, so when neither the cluster
+    nor the session has chosen a state store, the session is set to RocksDB,
+    which keeps state on local disk with bounded memory instead of on the
+    JVM heap (the query reads its settings when its first batch runs, and
+    the checkpoint records the choice for restarts). A chosen store is kept.
+    """
+    spark = agg.sparkSession
+    if _state_store_unchosen(spark):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

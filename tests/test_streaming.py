@@ -116,3 +116,42 @@ def test_merge_order_and_remerge_do_not_matter(spark):
     assert one == reversed_in_two == remerged
     states = {r[0]: (r[4], r[7]) for r in one}
     assert states == {10: ("closed", 3), 11: (None, 1), 12: ("closed", 2)}
+
+
+def _recorded_state_store(checkpoint: str) -> str:
+    import glob
+    import json
+
+    first = sorted(glob.glob(f"{checkpoint}/offsets/*"))[0]
+    return json.loads(open(first).read().splitlines()[1])["conf"][ST.jobs.STATE_STORE_KEY]
+
+
+def test_state_store_is_rocksdb_unless_chosen(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from .conftest import data_dir
+
+    key = ST.jobs.STATE_STORE_KEY
+    root = data_dir("odd")
+    schema = StructType.fromDDL(DL_SCHEMA)
+    hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(key, hdfs)
+        chosen = os.path.join(scratch, "store-chosen")
+        q = ST.daily_download_totals_stream(
+            spark, root, schema, f"{chosen}/ck", f"{chosen}/t", file_name="downloads.parquet"
+        )
+        ST.run_to_completion(q)
+        assert _recorded_state_store(f"{chosen}/ck") == hdfs
+        spark.conf.unset(key)
+        unset = os.path.join(scratch, "store-unset")
+        q = ST.daily_download_totals_stream(
+            spark, root, schema, f"{unset}/ck", f"{unset}/t", file_name="downloads.parquet"
+        )
+        ST.run_to_completion(q)
+        assert _recorded_state_store(f"{unset}/ck") == ST.jobs.ROCKSDB_STATE_STORE
+        a = ST.read_keyed_table(spark, f"{chosen}/t", ["repository", "package", "day"])
+        b = ST.read_keyed_table(spark, f"{unset}/t", ["repository", "package", "day"])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() > 0
+    finally:
+        spark.conf.unset(key)
