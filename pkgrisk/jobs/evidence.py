@@ -99,14 +99,14 @@ def index_version_changes(spark: SparkSession, root: str) -> DataFrame:
 def ingest_downloads(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate download rows and write clean and quarantine tables.
 
-    The clean table is partitioned by repository. Both tables are written in
-    overwrite mode from a deterministic split, so rerunning on the same
-    input leaves them unchanged. Returns the clean table as read back.
+    Both tables are written in one job under ``out_dir``; the clean table is
+    partitioned by repository. The write replaces both, so rerunning on the
+    same input leaves them unchanged. Returns the clean table as read back.
     """
     out_dir = out_dir or fresh_dir(spark, "ingest_downloads")
     raw = read_table(spark, root, "downloads")
     E.write_ingested(raw, out_dir)
-    back = spark.read.schema(raw.schema).parquet(f"{out_dir}/clean")
+    back = spark.read.schema(raw.schema).parquet(E.ingested_table(out_dir, "clean"))
     return back.select(*E.DOWNLOAD_COLUMNS)
 
 

@@ -54,29 +54,36 @@ def _tag_downloads(downloads: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def write_ingested(downloads: DataFrame, out_dir: str) -> None:
-    """Write the clean download table (partitioned by repository) and the quarantine.
+#: Partition column naming the table an ingested row belongs to.
+TABLE_COLUMN = "table"
 
-    Repeats are dropped once and the tagged rows are written to a staging
-    table, from which both outputs are cut, so the raw rows are read and
-    shuffled once. Overwrite mode makes a rerun replace both tables with
-    the same rows.
-    """
-    from ..tables import materialize
 
-    tagged = materialize(_tag_downloads(downloads), "ingest-staging")
-    (
-        tagged.where(F.col("reason").isNull())
-        .select(*DOWNLOAD_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy("repository")
-        .parquet(f"{out_dir}/clean")
+def ingested_table(out_dir: str, name: str) -> str:
+    """Folder of table ``name`` (``clean`` or ``quarantine``) written by ``write_ingested``."""
+    return f"{out_dir.rstrip('/')}/{TABLE_COLUMN}={name}"
+
+
+def write_ingested(downloads: DataFrame, out_dir: str) -> None:
+    """Write the clean download table and the quarantine in one job.
+
+    Repeats are dropped once, every row is tagged with the table it belongs
+    to, and all rows are written together partitioned by table and
+    repository, so the raw rows are read, shuffled and written once.
+    ``ingested_table(out_dir, "clean")`` is the clean table, partitioned by
+    repository; ``ingested_table(out_dir, "quarantine")`` holds the rejected
+    rows with their ``reason``. The write replaces everything under
+    ``out_dir`` (static overwrite, whatever the session's default), so a
+    rerun on the same input leaves both tables with the same rows.
+    """
+    tagged = _tag_downloads(downloads).withColumn(
+        TABLE_COLUMN, F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     (
-        tagged.where(F.col("reason").isNotNull())
-        .select(*DOWNLOAD_COLUMNS, "reason")
+        tagged.select(*DOWNLOAD_COLUMNS, "reason", TABLE_COLUMN)
         .write.mode("overwrite")
-        .parquet(f"{out_dir}/quarantine")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(TABLE_COLUMN, "repository")
+        .parquet(out_dir)
     )
 
 
