@@ -162,6 +162,11 @@ def approx_daily_active_packages(spark: SparkSession, root: str) -> DataFrame:
     return DL.approx_daily_active_packages(read_table(spark, root, "downloads"))
 
 
+def download_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Download rows far above their package's median count, to check before summing."""
+    return DL.download_outliers(read_table(spark, root, "downloads"))
+
+
 def issue_backlog(spark: SparkSession, root: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     """Open issues per package at a date and the age of the oldest."""
     return I.issue_backlog(read_table(spark, root, "issues"), as_of)

@@ -17,6 +17,10 @@ from ..tables import DEFAULT_RUN_DATE
 
 #: Delay in days after which a download row counts as late.
 LATE_AFTER_DAYS = 3
+#: A count above this multiple of its package's median count is an outlier.
+OUTLIER_FACTOR = 1000
+#: Accuracy of the per-package median sketch (rank error about 1/accuracy of the rows).
+MEDIAN_ACCURACY = 10_000
 #: Fewest salt buckets of the two-phase top-k.
 TOP_K_SALT = 64
 
@@ -101,3 +105,44 @@ def late_arrival_report(downloads: DataFrame, late_after_days: int = LATE_AFTER_
         F.count(F.when(F.col("_lag") > late_after_days, F.lit(1))).cast("bigint").alias("late_rows"),
         F.max("_lag").cast("int").alias("max_lag_days"),
     )
+
+
+def download_outliers(
+    downloads: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY
+) -> DataFrame:
+    """Download rows whose count is far above their package's typical count.
+
+    Over distinct rows with a positive count, a row is an outlier when its
+    count exceeds ``factor`` times the median positive count of its
+    ``(repository, package)``. Output: the row's id, key, day and count,
+    the package's median, rows and the ratio of count to median.
+
+    The median comes from a quantile sketch per package that is built
+    map-side and merged (its size is bounded by ``accuracy``, not by the
+    package's rows), so a package holding a large share of all rows never
+    gathers them in one task; it is exact while a package has fewer rows
+    than the sketch holds. Only the per-package medians are joined back.
+    """
+    rows = (
+        distinct_downloads(downloads.select("download_id", "repository", "package", "day", "count"))
+        .where(F.col("count") > 0)
+        .withColumn("package", clean_name("package"))
+    )
+    medians = rows.groupBy("repository", "package").agg(
+        F.percentile_approx("count", 0.5, accuracy).alias("median_count"),
+        F.count(F.lit(1)).cast("bigint").alias("package_rows"),
+    )
+    return (
+        rows.join(medians, ["repository", "package"], "inner")
+        .where(F.col("count") > F.lit(float(factor)) * F.col("median_count"))
+        .select(
+            "download_id",
+            "repository",
+            "package",
+            "day",
+            "count",
+            F.col("median_count").cast("bigint").alias("median_count"),
+            "package_rows",
+            (F.col("count") / F.col("median_count")).alias("ratio"),
+        )
+    )
