@@ -121,7 +121,10 @@ def download_outliers(
     map-side and merged (its size is bounded by ``accuracy``, not by the
     package's rows), so a package holding a large share of all rows never
     gathers them in one task; it is exact while a package has fewer rows
-    than the sketch holds. Only the per-package medians are joined back.
+    than the sketch holds. Only the per-package medians (one row per
+    package) are joined back, as an inner join: adaptive execution
+    broadcasts them when small, and otherwise splits a hot package's rows
+    across tasks with its skew-join handling.
     """
     rows = (
         distinct_downloads(downloads.select("download_id", "repository", "package", "day", "count"))
