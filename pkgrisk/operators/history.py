@@ -263,7 +263,9 @@ def add_percentile(scored: DataFrame, group_cols: Sequence[str], score_col: str
         score_col,
         (F.lit(100.0) * F.col("through") / F.col("_total")).alias("percentile"),
     )
-    return scored.join(pct, [*group_cols, score_col], "left")
+    # one row per distinct score: broadcast when small, so the scored rows are
+    # not shuffled and a score shared by many rows never lands in one task
+    return scored.join(broadcast_if_small(pct), [*group_cols, score_col], "left")
 
 
 def percentile_trend(assessed: DataFrame) -> DataFrame:
