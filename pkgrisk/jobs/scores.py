@@ -65,6 +65,12 @@ def compare_weightings(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE
     return S.compare_weightings(_runs(spark, root, run_date), schemes, DEFAULT_SCHEME)
 
 
+def weighting_badge_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows change badge under each weight scheme against the uniform one."""
+    schemes = S.all_scheme_weights(read_table(spark, root, "weight_schemes"))
+    return R.weighting_badge_changes(_runs(spark, root), schemes, DEFAULT_SCHEME)
+
+
 def score_percentile(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Percentile of each row's score within its repository at a run."""
     return R.score_percentile(_runs(spark, root, run_date))
