@@ -24,11 +24,6 @@ from .catalog import broadcast_if_small
 PKG_KEY = ["repository", "package", "run_date"]
 
 
-def package_runs(assessed: DataFrame) -> DataFrame:
-    """Distinct ``(repository, package, run_date)`` with trimmed names."""
-    return assessed.select("repository", clean_name("package").alias("package"), "run_date").distinct()
-
-
 def run_calendar(assessed: DataFrame) -> DataFrame:
     """Runs of each repository with their ordinal, previous and next run."""
     runs = assessed.select("repository", "run_date").distinct()
@@ -177,12 +172,21 @@ def snapshot_footprint(assessed: DataFrame, group_col: str = "run_date") -> Data
 
 
 def package_lifecycle(assessed: DataFrame) -> DataFrame:
-    """First and last run, run count, missed runs and activity of each package."""
+    """First and last run, run count, missed runs and activity of each package.
+
+    One grouped pass per package: its set of run dates (at most the number of
+    runs, built map-side) gives the run count, so repeated rows need no
+    separate de-duplication shuffle.
+    """
     cal = broadcast_if_small(run_calendar(assessed).select("repository", "run_date", "ordinal", "last_repo_run"))
-    per_pkg = package_runs(assessed).groupBy("repository", "package").agg(
-        F.min("run_date").alias("first_run"),
-        F.max("run_date").alias("last_run"),
-        F.count(F.lit(1)).alias("runs"),
+    per_pkg = (
+        assessed.select("repository", clean_name("package").alias("package"), "run_date")
+        .groupBy("repository", "package")
+        .agg(
+            F.min("run_date").alias("first_run"),
+            F.max("run_date").alias("last_run"),
+            F.size(F.collect_set("run_date")).alias("runs"),
+        )
     )
     first = cal.select(
         "repository", F.col("run_date").alias("first_run"), F.col("ordinal").alias("first_ord"), "last_repo_run"
