@@ -46,3 +46,13 @@ def test_cleaned_read_has_no_trace(spark, capsys, scratch):
     df = jc.clean_assessments(spark, data_dir("sf0.001"), out_dir=out)
     plan = _plan(df, capsys)
     assert "trace" not in "".join(line for line in plan.splitlines() if "ReadSchema" in line)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [js.score_packages, js.score_trend, js.compare_weightings, js.metric_score_summary, js.package_risk_profile],
+)
+def test_scoring_scans_skip_traces(spark, capsys, job):
+    plan = _plan(job(spark, data_dir("sf0.001")), capsys)
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "has_news" in line]
+    assert schemas and all("trace" not in s and "error" not in s for s in schemas)
