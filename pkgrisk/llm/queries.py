@@ -6,13 +6,57 @@ row per document, page, vector or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .mixing import mix_sources
 from .near_duplicates import near_duplicates
+from .packing import pack_pieces, token_pieces
+from .url_rules import UrlRule, judge_urls, url_parts
+
+#: Weights that sources take in turn, in code-point order.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+
+def token_ranks(folder: str | None = None) -> str:
+    """Path of the byte-level vocabulary; the folder defaults to the environment's TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A mix of 1.5 times all words, in which no source is repeated more than twice."""
+    docs = read_table(spark, root, "documents")
+    return mix_sources(docs, weights=SOURCE_WEIGHTS, total=1.5, max_epochs=2.0)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in token sequences of 2048."""
+    pieces = token_pieces(read_table(spark, root, "documents"), token_ranks(), capacity=2048)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(pieces, capacity=2048)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies, by two-word shingles at a similarity of 0.8."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=2, percent=80)
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's verdict; a url whose page shows a document of low quality or a toxic one is a bad example."""
+    pages, labels = read_table(spark, root, "pages"), read_table(spark, root, "labels")
+    shown = F.regexp_extract(url_parts("url")[1], r"/(\d{1,18})\b", 1).try_cast("long")
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", bad.alias("blocked"))
+    return judge_urls(pages, URL_RULES, labelled)
