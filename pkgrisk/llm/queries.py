@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .languages import identify_languages, learn_languages
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .packing import pack_pieces, token_pieces
+from .scoring import score_texts
 from .url_rules import UrlRule, judge_urls, url_parts
 
 #: Weights that sources take in turn, in code-point order.
@@ -35,6 +37,11 @@ def token_ranks(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def fold(folds: int) -> Column:
+    """The part from 0 to ``folds`` - 1 that a document belongs to by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """A mix of 1.5 times all words, in which no source is repeated more than twice."""
     docs = read_table(spark, root, "documents")
@@ -60,3 +67,19 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", bad.alias("blocked"))
     return judge_urls(pages, URL_RULES, labelled)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, root, "documents")
+    held_out = fold(5) == 0
+    found = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a byte model and a word model; a seventh is held out from learning."""
+    docs = read_table(spark, root, "documents")
+    held_out = fold(7) == 2
+    found = score_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
