@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..tables import materialize
 from .textarrays import chunks
@@ -120,5 +121,5 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
     """
     pieces = materialize(pieces, "pieces")
     groups = -(-pieces.count() // GROUP_PIECES)
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return pieces.repartition(max(groups, 1), F.xxhash64("doc_id", "piece")).mapInArrow(lambda b: _pack(b, capacity), schema)

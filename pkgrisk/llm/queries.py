@@ -11,13 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..tables import read_table
+from ..tables import fresh_dir, read_table
+from .archives import read_archives, write_archives
 from .languages import identify_languages, learn_languages
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
+from .nearest import nearest_neighbours
 from .packing import pack_pieces, token_pieces
+from .repeated_passages import repeated_passages
 from .scoring import score_texts
 from .url_rules import UrlRule, judge_urls, url_parts
+from .vector_duplicates import vector_duplicates
 
 #: Weights that sources take in turn, in code-point order.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -83,3 +87,24 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(7) == 2
     found = score_texts(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.95."""
+    return vector_duplicates(read_table(spark, root, "embeddings"), cosine=0.95)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record as read back from the archives that this call writes to the shared work folder."""
+    index = write_archives(read_table(spark, root, "pages"), fresh_dir(spark, "archives"))
+    return read_archives(index, payloads=False).drop("payload")
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of at least 50 words that several documents hold."""
+    return repeated_passages(read_table(spark, root, "documents"), least_words=50)
