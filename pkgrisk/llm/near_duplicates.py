@@ -44,8 +44,8 @@ DIFFERENT = 24
 SMALL_GROUP = 64
 #: Levels of a tree. Groups of the last level are compared whatever their size.
 LEVELS = 4
-#: Documents that all others of a large group are compared with first.
-PIVOTS = 6
+#: Documents, beside the smallest id, that all others of a large group are compared with first.
+PIVOTS = 1
 #: Members of a large component that meet its outsiders in one task.
 BLOCK = 128
 
