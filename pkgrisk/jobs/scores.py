@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import date_lit
 from ..operators import history as H
-from ..operators.catalog import broadcast_if_small
 from ..operators import reports as R
 from ..operators import scoring as S
 from ..tables import DEFAULT_RUN_DATE, META_COLUMNS, METRICS, read_table
@@ -82,7 +81,7 @@ def benchmark_repository(
     """Percentile of each private package's score among the baseline repository's scores."""
     runs = R.with_pkg_score(_runs(spark, root, run_date))
     repos = read_table(spark, root, "repositories").where(F.col("kind") == "private").select("repository")
-    private = runs.join(broadcast_if_small(repos), "repository", "left_semi")
+    private = runs.join(repos, "repository", "left_semi")
     base = runs.where(F.col("repository") == baseline)
     out = R.benchmark_repository(private.select("assessment_id", "repository", "package", "pkg_score"), base)
     return out.select("assessment_id", "repository", "package", "pkg_score", "percentile")

@@ -17,20 +17,6 @@ from pyspark.sql.types import StructType
 from ..functions.columns import clean_name, date_lit
 
 PARTITION_COLUMNS = ("repository", "run_date")
-#: Most rows a table may have to be broadcast by ``broadcast_if_small``.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows. A larger table is joined
-    the ordinary way (shuffled), and adaptive execution may still pick a
-    broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
@@ -92,7 +78,7 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
     applied as a semi join, so the snapshot rows are not shuffled.
     """
     newest = history.groupBy("repository").agg(F.max("run_date").alias("run_date"))
-    return history.join(broadcast_if_small(newest), ["repository", "run_date"], "left_semi").select(
+    return history.join(newest, ["repository", "run_date"], "left_semi").select(
         *history.columns
     )
 

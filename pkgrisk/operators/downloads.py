@@ -19,8 +19,6 @@ from ..tables import DEFAULT_RUN_DATE
 LATE_AFTER_DAYS = 3
 #: A count above this multiple of its package's median count is an outlier.
 OUTLIER_FACTOR = 1000
-#: Accuracy of the per-package median sketch (rank error about 1/accuracy of the rows).
-MEDIAN_ACCURACY = 10_000
 #: Fewest salt buckets of the two-phase top-k.
 TOP_K_SALT = 64
 
@@ -83,16 +81,15 @@ def top_downloaded_packages(downloads: DataFrame, k: int = 10, end_date=DEFAULT_
     return ranked.where(F.col("rank") <= k).select("repository", F.col("rank").cast("int"), "package", "total")
 
 
-def approx_daily_active_packages(downloads: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_daily_active_packages(downloads: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct packages downloaded per repository and day.
 
-    HyperLogLog++ sketches merge map-side; at ``relative_sd=0.01`` the error
-    stays well inside 5% and small groups are counted almost exactly.
+    HyperLogLog sketches merge map-side. They start as exact lists, so days with few
+    packages are counted exactly, and stay well inside 5% beyond that.
     """
     rows = downloads.where(F.col("count").isNotNull() & (F.col("count") > 0))
-    return rows.groupBy("repository", "day").agg(
-        F.approx_count_distinct(clean_name("package"), relative_sd).cast("bigint").alias("packages")
-    )
+    sketch = F.hll_sketch_agg(clean_name("package"), F.lit(log2_buckets))
+    return rows.groupBy("repository", "day").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("packages"))
 
 
 def late_arrival_report(downloads: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -107,24 +104,18 @@ def late_arrival_report(downloads: DataFrame, late_after_days: int = LATE_AFTER_
     )
 
 
-def download_outliers(
-    downloads: DataFrame, factor: float = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY
-) -> DataFrame:
+def download_outliers(downloads: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """Download rows whose count is far above their package's typical count.
 
     Over distinct rows with a positive count, a row is an outlier when its
-    count exceeds ``factor`` times the median positive count of its
+    count exceeds ``factor`` (at least 1) times the median positive count of its
     ``(repository, package)``. Output: the row's id, key, day and count,
     the package's median, rows and the ratio of count to median.
 
-    The median comes from a quantile sketch per package that is built
-    map-side and merged (its size is bounded by ``accuracy``, not by the
-    package's rows), so a package holding a large share of all rows never
-    gathers them in one task; it is exact while a package has fewer rows
-    than the sketch holds. Only the per-package medians (one row per
-    package) are joined back, as an inner join: adaptive execution
-    broadcasts them when small, and otherwise splits a hot package's rows
-    across tasks with its skew-join handling.
+    The median is exact at any size. It is taken from how often each count
+    occurs, which tasks add up before the shuffle, so a package holding a large
+    share of all rows never gathers them in one task. A median of positive
+    counts is at least 1, so only rows above ``factor`` are joined with it.
     """
     rows = (
         distinct_downloads(downloads.select("download_id", "repository", "package", "day", "count"))
@@ -132,11 +123,12 @@ def download_outliers(
         .withColumn("package", clean_name("package"))
     )
     medians = rows.groupBy("repository", "package").agg(
-        F.percentile_approx("count", 0.5, accuracy).alias("median_count"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY count)").alias("median_count"),
         F.count(F.lit(1)).cast("bigint").alias("package_rows"),
     )
     return (
-        rows.join(medians, ["repository", "package"], "inner")
+        rows.where(F.col("count") > F.lit(float(factor)))
+        .join(medians, ["repository", "package"], "inner")
         .where(F.col("count") > F.lit(float(factor)) * F.col("median_count"))
         .select(
             "download_id",

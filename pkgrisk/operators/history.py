@@ -19,8 +19,6 @@ from ..functions.columns import clean_name, date_lit, version_greater
 from ..functions.ranking import cumulative_counts
 from ..functions.scores import mean_score, metric_score
 from ..tables import METRICS
-from .catalog import broadcast_if_small
-
 PKG_KEY = ["repository", "package", "run_date"]
 
 
@@ -53,7 +51,7 @@ def snapshot_growth(assessed: DataFrame) -> DataFrame:
     ``added`` and one ``removed`` event, counted in one aggregation, and the
     run sizes come from the same per-package counts.
     """
-    cal = broadcast_if_small(run_calendar(assessed).select("repository", "run_date", "prev_run", "next_run"))
+    cal = run_calendar(assessed).select("repository", "run_date", "prev_run", "next_run")
     per_package = (
         assessed.select("repository", clean_name("package").alias("package"), "run_date")
         .groupBy("repository", "package", "run_date")
@@ -178,7 +176,7 @@ def package_lifecycle(assessed: DataFrame) -> DataFrame:
     runs, built map-side) gives the run count, so repeated rows need no
     separate de-duplication shuffle.
     """
-    cal = broadcast_if_small(run_calendar(assessed).select("repository", "run_date", "ordinal", "last_repo_run"))
+    cal = run_calendar(assessed).select("repository", "run_date", "ordinal", "last_repo_run")
     per_pkg = (
         assessed.select("repository", clean_name("package").alias("package"), "run_date")
         .groupBy("repository", "package")
@@ -269,7 +267,7 @@ def add_percentile(scored: DataFrame, group_cols: Sequence[str], score_col: str
     )
     # one row per distinct score: broadcast when small, so the scored rows are
     # not shuffled and a score shared by many rows never lands in one task
-    return scored.join(broadcast_if_small(pct), [*group_cols, score_col], "left")
+    return scored.join(pct, [*group_cols, score_col], "left")
 
 
 def percentile_trend(assessed: DataFrame) -> DataFrame:

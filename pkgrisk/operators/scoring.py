@@ -105,17 +105,19 @@ def unpivot_metric_scores(assessed: DataFrame, metrics: Sequence[str] | None = N
 def derive_weights(
     assessed: DataFrame,
     metric_catalog: DataFrame,
-    probe: str,
+    probe: str | None,
     repository: str,
     run_date=DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Weights from one probe package: 1.0 when the probe gets the metric, else 0.0.
+    """Weights from one probe package: 1.0 when the probe gets the metric, else 0.0; all 1.0 without a probe.
 
     The probe's rows are those of ``repository`` and ``run_date`` whose
     trimmed name equals ``probe``. A metric gets 1.0 when some probe row has
     an ``ok`` cell with a usable value in range. Output one row per catalog
     metric. Without a probe row the job fails when it runs.
     """
+    if probe is None:
+        return metric_catalog.select("metric", F.lit(1.0).alias("weight")).distinct()
     probe_rows = assessed.where(
         (F.col("repository") == repository)
         & (F.col("run_date") == date_lit(run_date))
@@ -130,6 +132,7 @@ def derive_weights(
             for m in known
         ],
     )
+    missing = F.lit(f"probe package {probe!r} has no assessed row")
     per_metric = flags.select(
         "_probe_rows",
         F.inline(
@@ -140,13 +143,12 @@ def derive_weights(
         metric_catalog.select("metric")
         .distinct()
         .join(per_metric, "metric", "left")
+        # every row depends on the check, so no pruning of columns removes it
+        .where(F.when(F.col("_probe_rows") == 0, F.raise_error(missing).cast("boolean")).otherwise(True))
         .select(
             "metric",
-            F.when(
-                F.col("_probe_rows") == 0,
-                F.raise_error(F.lit(f"probe package {probe!r} has no assessed row")),
-            )
-            .otherwise(F.when(F.coalesce(F.col("ok"), F.lit(False)), 1.0).otherwise(0.0))
+            F.when(F.coalesce(F.col("ok"), F.lit(False)), 1.0)
+            .otherwise(0.0)
             .cast("double")
             .alias("weight"),
         )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from .. import __version__
 from ..functions.ranking import positions
 from ..operators.assess import assess_packages
-from ..operators.catalog import broadcast_if_small, latest_snapshot, read_catalog, write_snapshot
+from ..operators.catalog import latest_snapshot, read_catalog, write_snapshot
 from ..operators.cleanup import clean_assessments, metric_labels, order_columns, stamp_run
 from ..operators.downloads import latest_download_day
 from ..operators.history import add_percentile
@@ -74,7 +74,7 @@ def batch_assignment(packages: DataFrame, batches: int = DEFAULT_BATCHES) -> Dat
     pos = positions(distinct, ["repository"], [F.col("package").asc()], "position")
     sizes = distinct.groupBy("repository").agg(F.count(F.lit(1)).alias("_n"))
     per = F.ceil(F.col("_n") / F.lit(batches))
-    return pos.join(broadcast_if_small(sizes), "repository", "inner").select(
+    return pos.join(sizes, "repository", "inner").select(
         "repository",
         "package",
         F.col("position").cast("bigint"),

@@ -190,20 +190,17 @@ def index_version_changes(listings: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from ..operators.catalog import broadcast_if_small
     from ..tables import materialize
 
     listings = materialize(listings, "index-listings")
     cal = listings.select("repository", "listing").distinct()
     w = Window.partitionBy("repository").orderBy("listing")
-    cal = broadcast_if_small(
-        cal.select(
+    cal = cal.select(
             "repository",
             "listing",
             F.lag("listing").over(w).alias("prev_listing"),
             F.lead("listing").over(w).alias("next_listing"),
         )
-    )
     new = (
         listings.join(cal, ["repository", "listing"], "inner")
         .where(F.col("prev_listing").isNotNull())

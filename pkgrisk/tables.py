@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,9 @@ def as_date(value) -> _dt.date:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and checkpoints.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only
-    when the session has none (a local session, as in tests) a folder under
-    the session's warehouse directory is chosen and registered.
+    This is the folder named by ``spark.checkpoint.dir``. Only a local session
+    may do without: it gets a folder under its warehouse directory. On a
+    cluster that could be a disk of one machine, so there it is an error.
     """
     sc = spark.sparkContext
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -53,6 +54,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if not conf_dir and current.isDefined():
         conf_dir = current.get()
+    if not conf_dir and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not conf_dir:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf_dir = f"{warehouse.rstrip('/')}/_pkgrisk_work"

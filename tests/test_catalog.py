@@ -146,18 +146,3 @@ def test_split_clean_attach_equals_cleaning_in_place(spark):
     assert rejoined.count() == direct.count() == runs.count()
     assert rejoined.exceptAll(direct).count() == 0
     assert direct.exceptAll(rejoined).count() == 0
-
-
-def test_broadcast_only_within_the_bound(spark, capsys):
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        side = spark.range(10).withColumnRenamed("id", "k")
-        assert C.broadcast_if_small(side, max_rows=5) is side
-        for hinted, expected in ((C.broadcast_if_small(side, max_rows=10), True), (side, False)):
-            capsys.readouterr()
-            big.join(hinted, "k").explain()
-            assert ("BroadcastHashJoin" in capsys.readouterr().out) is expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
