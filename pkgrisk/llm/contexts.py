@@ -74,7 +74,7 @@ def context_counts(counts: DataFrame, groups: int, most: int) -> tuple[Contexts,
     columns = {name: found.column(name).to_numpy() for name in ("part", "depth", "context", "byte", "n")}
     key = (columns["depth"].astype(np.int64) << 32) | columns["context"]
     keys, row = np.unique(np.append(key, 0), return_inverse=True)
-    table = np.zeros((len(keys), 256, groups), np.float64)
+    table = np.zeros((len(keys), 256, groups), np.float32)
     table[row[:-1], columns["byte"], columns["part"]] = columns["n"]
 
     depth, bytes_of = (keys >> 32).astype(np.int64), keys & 0xFFFFFFFF

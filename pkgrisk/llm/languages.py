@@ -34,7 +34,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def code_lengths(contexts: Contexts, counts: np.ndarray) -> np.ndarray:
-    """Bits for each byte after each context in each group, by partial matching with exclusion."""
+    """Bits for each byte after each context, by partial matching with exclusion; ``counts`` has the shape (contexts, 256)."""
     seen = counts > 0
     total, kinds = counts.sum(1, keepdims=True), seen.sum(1, keepdims=True)
     share = np.full(counts.shape, 1 / 256)
@@ -76,7 +76,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     counts = labelled.select("text", part.cast("int").alias("part")).mapInArrow(_count, "part int, gram long, n long")
     counts = counts.groupBy("part", "gram").agg(F.sum("n").alias("n"))
     contexts, table = context_counts(counts, len(languages), MOST_CONTEXTS)
-    return LanguageModel(languages, contexts, code_lengths(contexts, table))
+    for i in range(len(languages)):  # one at a time and in place, to spare the driver's memory
+        table[:, :, i] = code_lengths(contexts, table[:, :, i])
+    return LanguageModel(languages, contexts, table)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

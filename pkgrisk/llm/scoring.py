@@ -114,7 +114,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, vocabulary = totals[0] + ends, totals[1] + (ends > 0)
     least, hashes, known = _frequent(of_words)
     contexts, table = context_counts(counts.where(F.col("part") == BYTE), 1, MOST_CONTEXTS)
-    held = shared(spark, (contexts, weighted_log_probabilities(contexts, table[:, :, 0]), hashes, known))
+    held = shared(spark, (contexts, weighted_log_probabilities(contexts, table[:, :, 0].astype(np.float64)), hashes, known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, log10, hashes, known = held()
