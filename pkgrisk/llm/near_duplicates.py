@@ -154,10 +154,16 @@ def _named(members: DataFrame, component: DataFrame, compared: DataFrame) -> Dat
 
 
 def _apart(named: DataFrame, reach: float) -> DataFrame:
-    """Pairs of alike documents that share a group and are in different small components."""
+    """Pairs of alike documents that share a group and are in different small components.
+
+    Documents that resemble each other share groups in most trees; a pair comes from the first of these alone.
+    """
     near = F.abs(F.col("x.distance") - F.col("y.distance")) <= reach + 1e-9
+    parted = near & (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+    first = F.array_min(F.array_intersect("x.paths", "y.paths")) == F.col("x.path")
     small = named.where("not large")
-    return _pairs(small, small, near & (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id")))
+    small = small.join(small.groupBy("doc_id").agg(F.collect_set("path").alias("paths")), "doc_id")
+    return _pairs(small, small, parted & first)
 
 
 def _link_blocks(members: pa.Table, asked: pa.Table, percent: int) -> pa.Table:
