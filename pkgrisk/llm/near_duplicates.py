@@ -253,7 +253,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     classes = materialize(classes, "distinct-sets")
     distinct = classes.select(F.col("first_id").alias("doc_id"), "tokens")
 
-    members = _groups(distinct, similarity, trees)
+    members = materialize(_groups(distinct, similarity, trees), "members")
     large = F.col("n") > SMALL_GROUP
     with_pivot = members.where((F.col("alike") | large) & (F.col("doc_id") != F.col("pivot")))
     with_pivot = with_pivot.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
