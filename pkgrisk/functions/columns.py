@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..tables import as_date
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -51,13 +53,15 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(days)
 
 
+def dated_by(ts, day) -> Column:
+    """Whether a timestamp lies on or before a UTC day; a plain comparison, so it reaches the scan."""
+    after = as_date(day) + _dt.timedelta(days=1)
+    return _col(ts) < F.lit(_dt.datetime(after.year, after.month, after.day, tzinfo=_dt.timezone.utc))
+
+
 def date_lit(value) -> Column:
     """A date literal from a date or ISO string."""
-    if isinstance(value, _dt.datetime):
-        value = value.date()
-    if not isinstance(value, _dt.date):
-        value = _dt.date.fromisoformat(str(value))
-    return F.lit(value)
+    return F.lit(as_date(value))
 
 
 def round_half_up(x, digits: int = 6) -> Column:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import clean_name, date_lit, utc_date
+from ..functions.columns import clean_name, date_lit, dated_by
 from ..sources.events import distinct_downloads, issue_states
 from ..tables import DEFAULT_RUN_DATE, METRICS
 
@@ -42,10 +42,9 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 def news_evidence(release_notes: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per package: counting notes, fetched notes, whether a fetched note is long."""
-    r = date_lit(run_date)
     return (
         _keyed(release_notes.select("repository", "package", "published_at", "body", "fetch_error"))
-        .where(F.col("published_at").isNotNull() & (utc_date("published_at") <= r))
+        .where(dated_by("published_at", run_date))
         .groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).alias("_notes"),
@@ -116,8 +115,7 @@ def assess_yearly_downloads(
 
 def close_rate_evidence(issues: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per package: issues opened by ``run_date`` and how many are closed at it."""
-    r = date_lit(run_date)
-    opened = issues.where(utc_date("opened_at") <= r)
+    opened = issues.where(dated_by("opened_at", run_date))
     states = issue_states(opened, as_of=run_date)
     return states.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_issues"),
@@ -171,10 +169,9 @@ def assess_days_idle(universe: DataFrame, downloads: DataFrame, run_date=DEFAULT
 
 def coverage_evidence(coverage_reports: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per package: the latest coverage report on or before ``run_date``."""
-    r = date_lit(run_date)
     return (
         _keyed(coverage_reports.select("repository", "package", "reported_at", "report_id", "fraction"))
-        .where(utc_date("reported_at") <= r)
+        .where(dated_by("reported_at", run_date))
         .groupBy(*KEY)
         .agg(
             F.max(

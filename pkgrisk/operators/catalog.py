@@ -12,11 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ..functions.columns import clean_name, date_lit
 
-PARTITION_COLUMNS = ("repository", "run_date")
+PARTITION_TYPES = {"repository": StringType(), "run_date": DateType()}
+PARTITION_COLUMNS = tuple(PARTITION_TYPES)
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
@@ -37,16 +38,16 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = PARTI
 
 
 def read_catalog(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a catalog with merged schema.
+    """Read a catalog with the merged schema of all its runs.
 
-    With ``schema`` the partition columns keep their declared types (a
-    repository named ``01`` stays a string) and columns that older runs lack
-    read as NULL.
+    A column that only some runs have reads as NULL in the others, and so does a
+    column that only ``schema`` names. Repository and run date keep their types
+    (a repository named ``01`` stays a string).
     """
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    fields = [StructField(f.name, PARTITION_TYPES.get(f.name, f.dataType)) for f in merged]
+    fields += [f for f in schema or () if f.name not in merged.names]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def read_snapshot(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import clean_name, date_lit, utc_date
+from ..functions.columns import clean_name, date_lit, dated_by, utc_date
 from ..sources.events import issue_states
 from ..tables import DEFAULT_RUN_DATE
 
@@ -24,7 +24,7 @@ ISSUE_STATE_COLUMNS = (
 def issue_backlog(issues: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     """Open issues per package at a date and the age of the oldest one."""
     r = date_lit(as_of)
-    states = issue_states(issues.where(utc_date("opened_at") <= r), as_of=as_of)
+    states = issue_states(issues.where(dated_by("opened_at", as_of)), as_of=as_of)
     is_open = F.coalesce(F.col("state"), F.lit("open")) != "closed"
     return (
         states.groupBy("repository", "package")

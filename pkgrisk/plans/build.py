@@ -145,6 +145,11 @@ def _batch_done(spark: SparkSession, table: str, k: int) -> bool:
     return path_exists(spark, f"{table}/batch={k}")
 
 
+def latest_published(spark: SparkSession, catalog: str, kind: str) -> DataFrame:
+    """Each repository's newest snapshot in a catalog that builds publish to; ``kind`` is ``assessed`` or ``scored``."""
+    return latest_snapshot(read_catalog(spark, f"{catalog}/{kind}"))
+
+
 def build_snapshot(
     spark: SparkSession,
     evidence: Evidence,
@@ -160,12 +165,19 @@ def build_snapshot(
     """Run or resume a snapshot build; returns the published scored snapshot.
 
     ``stage`` holds the run's intermediate tables; calling again with the
-    same ``stage`` resumes, redoing only unfinished batches.
+    same ``stage`` resumes, redoing only unfinished batches. A resumed run keeps
+    the date and versions that it began with, whatever evidence has arrived since.
+    The assessed snapshot is published beside the scored one; ``latest_published``
+    reads the newest of either.
     ``stop_after_batches`` stops the run (raising ``BuildInterrupted``)
     after that many of the unfinished batches were written in this call.
     """
-    runtime_version = runtime_version or spark.version
-    run_date = run_date_of(evidence)
+    run_path = f"{stage}/run"
+    if not _done(spark, run_path):
+        begun = (run_date_of(evidence), scorer_version, runtime_version or spark.version)
+        begun = spark.createDataFrame([begun], "run_date date, scorer_version string, runtime_version string")
+        begun.write.mode("overwrite").parquet(run_path)
+    run_date, scorer_version, runtime_version = spark.read.parquet(run_path).first()
     universe = current_package_index(evidence.package_index).select("repository", "package", "version")
     assessed_path = f"{stage}/assessed_raw"
     if not _done(spark, assessed_path):
@@ -214,6 +226,6 @@ def build_snapshot(
     write_snapshot(publish_assessed, f"{catalog}/assessed")
     write_snapshot(publish_scored, f"{catalog}/scored")
 
-    published = read_catalog(spark, f"{catalog}/scored")
+    published = latest_published(spark, catalog, "scored")
     lead = ["repository", "package", "version", "run_date", "scorer_version", "runtime_version", "pkg_score"]
-    return latest_snapshot(published).select(*lead, *[m for m in METRICS if m in published.columns])
+    return published.select(*lead, *[m for m in METRICS if m in published.columns])

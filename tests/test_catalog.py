@@ -146,3 +146,26 @@ def test_split_clean_attach_equals_cleaning_in_place(spark):
     assert rejoined.count() == direct.count() == runs.count()
     assert rejoined.exceptAll(direct).count() == 0
     assert direct.exceptAll(rejoined).count() == 0
+
+
+def test_resumed_build_keeps_its_date_when_new_downloads_arrive(spark, scratch):
+    base = os.path.join(scratch, "resumed")
+    ev = jc._evidence(spark, data_dir("sf0.001"))
+    paths = f"{base}/catalog", f"{base}/stage"
+    with pytest.raises(B.BuildInterrupted):
+        B.build_snapshot(spark, ev, *paths, stop_after_batches=2)
+    next_day = ev.downloads.orderBy(F.desc("day")).limit(1).withColumn("day", F.date_add("day", 1))
+    ev.downloads = ev.downloads.union(next_day.withColumn("download_id", F.lit(-1).cast("long")))
+    resumed = B.build_snapshot(spark, ev, *paths)
+    whole = _build(spark, os.path.join(scratch, "uninterrupted"))
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, whole.collect()))
+    assert B.latest_published(spark, paths[0], "assessed").count() == whole.count()
+
+
+def test_catalog_keeps_columns_that_only_newer_runs_have(spark, scratch):
+    path = os.path.join(scratch, "grown")
+    old = spark.sql("SELECT 1L AS id, '01' AS repository, DATE '2024-01-01' AS run_date")
+    C.write_snapshot(old, path)
+    C.write_snapshot(spark.sql("SELECT 2L AS id, 'x' AS added, '01' AS repository, DATE '2024-02-01' AS run_date"), path)
+    back = C.read_catalog(spark, path, old.schema).select("id", "added", "repository").orderBy("id")
+    assert [tuple(r) for r in back.collect()] == [(1, None, "01"), (2, "x", "01")]
