@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pkgrisk.llm.languages import UNKNOWN, identify_languages, learn_languages
+from pkgrisk.llm.languages import UNKNOWN, has_letter, identify_languages, learn_languages
 from pkgrisk.llm.mixing import mix_sources
 from pkgrisk.llm.near_duplicates import near_duplicates
 from pkgrisk.llm.packing import pack_pieces, token_pieces
@@ -20,8 +20,14 @@ from pkgrisk.tables import materialize, read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without letters, and those that no language codes better than raw bytes."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop documents in no language: those without letters, and those that no language codes better than raw bytes.
+
+    If no document names its language, there is nothing to code with, and all texts with letters stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    found = identify_languages(docs, model)
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("bits_per_byte") >= 8)).select("doc_id")
     rejected = materialize(rejected, "rejected")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)

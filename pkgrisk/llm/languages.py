@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .contexts import Contexts, context_counts, count_rows, grams, shared
@@ -81,6 +81,11 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, contexts, table)
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text holds any letter; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every text.
 
@@ -90,8 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     go to the language that sorts first. Whole texts are read, however long.
     """
     schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    docs = docs.select("doc_id", F.when(has_letter, F.col("text")).alias("text"))
+    docs = docs.select("doc_id", F.when(has_letter("text"), F.col("text")).alias("text"))
     if not model.languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
     held = shared(docs.sparkSession, model)
