@@ -19,7 +19,8 @@ Thousands of near copies cost a few comparisons each. Sketches decide which pair
 are worth a look, the full sets decide every link.
 
 A document that shares a group with a large component meets that component's documents
-in blocks inside tasks, which give back links and no pairs.
+in blocks inside tasks, which give back links and no pairs. So do all members of a large
+group in which nothing resembles the smallest id, as no distance to it tells them apart.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ SMALL_GROUP = 64
 LEVELS = 4
 #: Documents, beside the smallest id, that all others of a large group are compared with first.
 PIVOTS = 1
-#: Members of a large component that meet its outsiders in one task.
+#: Members of a large component, or of a large group, that meet others in one task.
 BLOCK = 128
 
 
@@ -166,6 +167,23 @@ def _apart(named: DataFrame, reach: float) -> DataFrame:
     return _pairs(small, small, parted & first)
 
 
+def _spanning(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As few of the links as connect the same documents."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = x = above.get(up, up)
+        return x
+
+    kept = []
+    for a, b in links:
+        if (one := top(a)) != (other := top(b)):
+            above[one] = other
+            kept.append((a, b))
+    return kept
+
+
 def _link_blocks(members: pa.Table, asked: pa.Table, percent: int) -> pa.Table:
     """Links between a block of members and the documents that ask for it."""
     links: list[tuple[int, int]] = []
@@ -183,6 +201,7 @@ def _link_blocks(members: pa.Table, asked: pa.Table, percent: int) -> pa.Table:
             both = np.bincount(owner[hits], minlength=len(sets))
             linked = 100 * both >= percent * (size + len(found) - both)
             links += [(min(doc_id, x), max(doc_id, x)) for x in ids[linked] if x != doc_id]
+    links = _spanning(links)
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -202,6 +221,19 @@ def _links_with_large(named: DataFrame, component: DataFrame, sets: DataFrame, p
     return both.applyInArrow(lambda one, other: _link_blocks(one, other, percent), "a long, b long")
 
 
+def _links_within(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of each group (path, doc_id, n): every block of a group meets itself and all later ones."""
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    groups = groups.select("path", "doc_id", part.alias("own"), (parts - 1).alias("last"))
+    one = groups.select("path", F.col("own").alias("part"), F.explode(F.sequence(F.lit(0), "own")).alias("earlier"), "doc_id")
+    other = groups.select("path", F.explode(F.sequence("own", "last")).alias("part"), F.col("own").alias("earlier"), "doc_id")
+    where = ["path", "part", "earlier"]
+    one, other = (x.join(sets, "doc_id").select(*[F.col(c).alias(c) for c in (*where, "doc_id", "shingles")]) for x in (one, other))
+    both = one.groupBy(*where).cogroup(other.groupBy(*where))
+    return both.applyInArrow(lambda one, other: _link_blocks(one, other, percent), "a long, b long")
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         values, at = shingles(*words(batch.column("text"))[:2], length)
@@ -262,6 +294,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     different = _pairs(different.where("not alike"), different, F.col("y.alike") | (F.col("x.doc_id") < F.col("y.doc_id")))
     pairs = materialize(with_pivot.union(with_pivots).union(different).distinct(), "pairs")
     families = members.where(F.col("alike") & (F.col("doc_id") != F.col("pivot"))).select("path").distinct()
+    unlike = materialize(members.where(large).join(families, "path", "left_anti").select("path", "doc_id", "n"), "unlike-groups")
     families = members.where(F.col("alike") | large).join(families, "path", "left_semi").select("path", "doc_id", "sketch", "pivot")
     families = materialize(families, "families")
 
@@ -274,7 +307,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     named = _named(families, component, compared)
     again = _apart(named, 1 - similarity).distinct().join(compared, ["a", "b"], "left_anti")
     more = _compared(materialize(again, "pairs"), sets, percent).where("linked").select("a", "b")
-    more = materialize(more.union(_links_with_large(named, component, sets, percent)), "more-links")
+    more = more.union(_links_with_large(named, component, sets, percent)).union(_links_within(unlike, sets, percent))
+    more = materialize(more, "more-links")
     if not more.isEmpty():
         component = connected_components(links.union(more), "a", "b").withColumnRenamed("id", "doc_id")
 

@@ -68,6 +68,18 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     ]
 
 
+def test_near_copies_meet_in_large_groups_of_unlike_documents(spark):
+    # made-up texts: all hold the same 60 frequent words and most of them more words of their own; the last two are near copies
+    # that share no small group in any of the four trees
+    pick = random.Random(15)
+    word = lambda: f"w{pick.randrange(10**9)}"
+    frequent = [word() for _ in range(60)]
+    texts = [" ".join(frequent + [word() for _ in range(66)]) for _ in range(1500)]
+    texts += [" ".join([*frequent[:-1], word()]), " ".join(frequent)]
+    found = near_duplicates(frame(spark, texts), shingle_words=2, trees=4).where("not kept")
+    assert [(r.doc_id, r.component_id) for r in found.collect()] == [(1501, 1500)]
+
+
 def covered(texts, least):
     """For every text, the words in passages that another text holds, too, and those that an earlier one holds."""
     words = [[w.lower() for w in WORD.findall(t or "")] for t in texts]
