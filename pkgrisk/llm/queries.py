@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ..tables import fresh_dir, read_table
 from .archives import read_archives, write_archives
+from .exact_duplicates import exact_duplicates
+from .filter_audit import audit_filters, document_failures
 from .languages import identify_languages, learn_languages
+from .manifest import fold_path, merkle_proofs, record_digest
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .nearest import nearest_neighbours
@@ -108,3 +111,37 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of at least 50 words that several documents hold."""
     return repeated_passages(read_table(spark, root, "documents"), least_words=50)
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that differ in white space at most, and which of them stays."""
+    return exact_duplicates(read_table(spark, root, "documents"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from every source, in each order of the filters; A to E name them in ``filter_order``."""
+    letters = {"short": "A", "repetitive": "B", "shouted": "C", "symbols": "D", "copied": "E"}
+    failures = document_failures(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    failures = failures.withColumnsRenamed(letters)
+    found = audit_filters(failures, list(letters.values()), lost=["good", "toxic"])
+    return found.withColumn("filter_order", F.concat_ws("", "filter_order"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in a manifest of all documents, tried on texts of which half have lost their line breaks."""
+    docs = read_table(spark, root, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    cut = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    digest, tampered = record_digest(*fields, F.col("text")), record_digest(*fields, cut)
+    records = docs.select("doc_id", F.col("source").alias("collection"), digest.alias("digest"), tampered.alias("tampered"))
+    siblings = F.array_join(F.transform("path", lambda beside: F.concat(beside["left"], beside["right"])), "")
+    found = merkle_proofs(records, ["doc_id"]).withColumn("folded_root", fold_path(F.col("tampered"), F.col("path")))
+    return found.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
