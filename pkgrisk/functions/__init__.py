@@ -4,25 +4,22 @@ from .columns import (
     clean_name,
     clean_state,
     date_lit,
-    null_if_nan,
     round_half_up,
     utc_date,
     version_greater,
     version_key,
 )
 from .ranking import cumulative_counts, positions
-from .scores import in_range, mean_score, metric_score, metric_scores, usable_value, weighted_score
+from .scores import mean_score, metric_score, metric_scores, usable_value, weighted_score
 
 __all__ = [
     "clean_name",
     "clean_state",
     "cumulative_counts",
     "date_lit",
-    "in_range",
     "mean_score",
     "metric_score",
     "metric_scores",
-    "null_if_nan",
     "positions",
     "round_half_up",
     "usable_value",

@@ -60,16 +60,11 @@ def dated_by(ts, day) -> Column:
 
 
 def date_lit(value) -> Column:
-    """A date literal from a date or ISO string."""
-    return F.lit(as_date(value))
+    """A date literal from a date or ISO string; a Column stays as it is."""
+    return value if isinstance(value, Column) else F.lit(as_date(value))
 
 
 def round_half_up(x, digits: int = 6) -> Column:
     """Round half up to ``digits`` decimals on doubles: ``floor(x*10^d + 0.5) / 10^d``."""
     scale = float(10**digits)
     return F.floor(_col(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
-
-
-def null_if_nan(x) -> Column:
-    """NaN is not NULL in Spark; turn it into NULL."""
-    return F.nanvl(_col(x), F.lit(None).cast("double"))

@@ -1,89 +1,41 @@
 """Metric scores and the overall package score as Column expressions.
 
 A metric cell is ``struct<value, status, error, trace>``. Its score is a
-number in [0, 1] where higher is healthier, or NULL when the metric is not
-available for the package:
-
-==================  ==========================================  ===========
-metric              score of an ``ok`` value ``x``               valid range
-==================  ==========================================  ===========
-has_news            1.0 if true else 0.0                         any
-yearly_downloads    x / (x + 100)                                x >= 0
-issue_close_rate    x                                            0 <= x <= 1
-days_idle           1 - min(x, 365) / 365                        x >= 0
-test_coverage       x                                            0 <= x <= 1
-==================  ==========================================  ===========
-
-A cell that is NULL, not ``ok``, NULL or NaN valued, or out of range scores
-NULL. The overall ``pkg_score`` is ``1 - sum(w*s) / sum(w)`` over the metrics
-with a score, so higher is riskier and a missing metric does not hurt.
+number in [0, 1] where higher is healthier, computed as the metric's
+definition says, or NULL when the metric is not available for the package:
+a cell that is NULL, not ``ok``, NULL valued or outside the metric's valid
+range scores NULL. The overall ``pkg_score`` is ``1 - sum(w*s) / sum(w)``
+over the metrics with a score, so higher is riskier and a missing metric
+does not hurt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..tables import METRICS
+from ..metrics import BUNDLED, Metric, definition
 from .columns import round_half_up
 
-#: Days after which a package counts as fully idle.
-IDLE_HORIZON_DAYS = 365
-#: Download count at which the download score is one half.
-DOWNLOADS_HALF_POINT = 100.0
 
-_DOUBLE_VALUED = {"issue_close_rate", "test_coverage"}
-
-
-def _cell(metric: str | Column) -> Column:
-    return F.col(metric) if isinstance(metric, str) else metric
-
-
-def usable_value(metric: str, cell: Column | None = None) -> Column:
-    """True when the cell is non-null, ``ok`` and holds a non-null, non-NaN value.
+def usable_value(metric: Metric | str) -> Column:
+    """True when the metric's cell is ``ok`` and holds a non-null value in the valid range.
 
     Only the ``status`` and ``value`` fields are referenced (a NULL cell has
     a NULL status, so it fails the status test), which lets the Parquet scan
     read just those two leaves and skip the long ``trace`` strings.
     """
-    c = _cell(metric) if cell is None else cell
-    cond = (c["status"] == F.lit("ok")) & c["value"].isNotNull()
-    if metric in _DOUBLE_VALUED:
-        cond = cond & ~F.isnan(c["value"])
-    return F.coalesce(cond, F.lit(False))
-
-
-def in_range(metric: str, value: Column) -> Column:
-    """Valid range of a metric's raw value."""
-    if metric == "has_news":
-        return F.lit(True)
-    if metric in ("yearly_downloads", "days_idle"):
-        return value >= 0
-    if metric in _DOUBLE_VALUED:
-        return (value >= 0) & (value <= 1)
-    raise ValueError(f"unknown metric {metric!r}")
-
-
-def metric_score(metric: str, cell: Column | None = None) -> Column:
-    """Score in [0, 1] of one metric cell, or NULL when unavailable."""
-    c = _cell(metric) if cell is None else cell
-    v = c["value"]
-    if metric == "has_news":
-        raw = F.when(v, F.lit(1.0)).otherwise(F.lit(0.0))
-    elif metric == "yearly_downloads":
-        x = v.cast("double")
-        raw = x / (x + F.lit(DOWNLOADS_HALF_POINT))
-    elif metric == "days_idle":
-        raw = F.lit(1.0) - F.least(v, F.lit(IDLE_HORIZON_DAYS)).cast("double") / F.lit(
-            float(IDLE_HORIZON_DAYS)
-        )
-    elif metric in _DOUBLE_VALUED:
-        raw = v.cast("double")
-    else:
-        raise ValueError(f"unknown metric {metric!r}")
-    return F.when(usable_value(metric, c) & in_range(metric, v), raw).cast("double")
+    metric = definition(metric)
+    cell = F.col(metric.name)
+    return F.coalesce((cell["status"] == F.lit("ok")) & metric.valid(cell["value"]), F.lit(False))
+
+
+def metric_score(metric: Metric | str) -> Column:
+    """Score in [0, 1] of the metric's cell column, or NULL when unavailable."""
+    metric = definition(metric)
+    return F.when(usable_value(metric), metric.score(F.col(metric.name)["value"])).cast("double")
 
 
 def weighted_score(
@@ -126,11 +78,11 @@ def weighted_score(
     return round_half_up(raw).cast("double")
 
 
-def metric_scores(metrics: Sequence[str] = METRICS) -> dict[str, Column]:
-    """Score Columns of the metric cell columns named ``metrics``."""
-    return {m: metric_score(m) for m in metrics}
+def metric_scores(metrics: Iterable[Metric | str] = tuple(BUNDLED)) -> dict[str, Column]:
+    """Score Columns by metric name."""
+    return {definition(metric).name: metric_score(metric) for metric in metrics}
 
 
-def mean_score(metrics: Sequence[str] = METRICS) -> Column:
+def mean_score(metrics: Iterable[Metric | str] = tuple(BUNDLED)) -> Column:
     """``1 - mean`` of the available metric scores (every weight 1)."""
     return weighted_score(metric_scores(metrics))

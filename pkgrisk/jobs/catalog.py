@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ..operators import catalog as C
 from ..operators import cleanup as CL
 from ..operators import history as H
+from ..plans import backfill as BF
 from ..plans import build as B
 from ..functions.columns import clean_name, date_lit
-from ..tables import DEFAULT_RUN_DATE, fresh_dir, read_table
+from ..tables import DEFAULT_RUN_DATE, METRICS, fresh_dir, read_table
 
 #: Snapshot read by ``read_snapshot`` when no parameters are given.
 DEFAULT_REPOSITORY = "public"
@@ -142,6 +143,15 @@ def build_snapshot(spark: SparkSession, root: str, batches: int = B.DEFAULT_BATC
     return B.build_snapshot(spark, _evidence(spark, root), f"{base}/catalog", f"{base}/stage", batches=batches)
 
 
+def backfill_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every past run recomputed from the evidence up to it with the current scorer, into a new catalog."""
+    base = fresh_dir(spark, "backfill")
+    evidence = {name: read_table(spark, root, name) for name in BF.CHANGES}
+    runs = BF.backfill_snapshots(spark, read_table(spark, root, "index_dcf"), evidence, f"{base}/catalog", f"{base}/stage")
+    values = [F.col(metric)["value"].alias(metric) for metric in METRICS]
+    return runs.select("repository", "run_date", "package", *values, "pkg_score")
+
+
 def evidence_score_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Every listed package scored from the evidence at the run date, with its percentile.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_name, date_lit
+from ..metrics import BUNDLED
 from ..operators import assess as A
 from ..operators import dependencies as D
 from ..operators import downloads as DL
@@ -36,33 +37,36 @@ def resolve_refs(spark: SparkSession, root: str) -> DataFrame:
     return X.resolve_refs(names, read_table(spark, root, "package_index"))
 
 
-def _universe(spark, root):
-    return X.package_universe(read_table(spark, root, "package_index"))
+def _assess(spark, root, metric, run_date, counts=()):
+    """Every listed package assessed on one bundled metric."""
+    universe = X.package_universe(read_table(spark, root, "package_index"))
+    evidence = read_table(spark, root, BUNDLED[metric].evidence)
+    return A.assess_metric(universe, metric, evidence, run_date, counts)
 
 
 def assess_has_news(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Whether each listed package has substantive release notes at the run date."""
-    return A.assess_has_news(_universe(spark, root), read_table(spark, root, "release_notes"), run_date)
+    return _assess(spark, root, "has_news", run_date, ["notes"])
 
 
 def assess_yearly_downloads(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Each listed package's downloads in the year ending at the run date."""
-    return A.assess_yearly_downloads(_universe(spark, root), read_table(spark, root, "downloads"), run_date)
+    return _assess(spark, root, "yearly_downloads", run_date)
 
 
 def assess_issue_close_rate(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Each listed package's share of closed issues at the run date."""
-    return A.assess_issue_close_rate(_universe(spark, root), read_table(spark, root, "issues"), run_date)
+    return _assess(spark, root, "issue_close_rate", run_date, ["issues"])
 
 
 def assess_days_idle(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Days since each listed package's last download day."""
-    return A.assess_days_idle(_universe(spark, root), read_table(spark, root, "downloads"), run_date)
+    return _assess(spark, root, "days_idle", run_date)
 
 
 def assess_test_coverage(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Each listed package's latest reported test coverage."""
-    return A.assess_test_coverage(_universe(spark, root), read_table(spark, root, "coverage_reports"), run_date)
+    return _assess(spark, root, "test_coverage", run_date)
 
 
 def assess_packages(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -70,14 +74,8 @@ def assess_packages(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -
     universe = X.current_package_index(read_table(spark, root, "package_index")).select(
         "repository", "package", "version"
     )
-    return A.assess_packages(
-        universe,
-        read_table(spark, root, "release_notes"),
-        read_table(spark, root, "downloads"),
-        read_table(spark, root, "issues"),
-        read_table(spark, root, "coverage_reports"),
-        run_date,
-    )
+    evidence = {metric.evidence: read_table(spark, root, metric.evidence) for metric in BUNDLED.values()}
+    return A.assess_packages(universe, evidence, run_date)
 
 
 def current_package_index(spark: SparkSession, root: str) -> DataFrame:

@@ -1,268 +1,98 @@
-"""Assessment of packages from evidence tables, one metric at a time.
-
-Every metric is a grouped aggregation of its evidence keyed by
-``(repository, package)`` followed by a left join onto the package universe.
-All aggregations share that key, so Spark hash-partitions each of them the
-same way and the joins that assemble the five cells reuse the partitioning
-instead of shuffling again. Evidence is filtered by date before any shuffle,
-and the aggregations combine map-side, so a package that holds a large share
-of the evidence rows costs one row per task before the exchange.
-
-Each metric has two parts: ``*_evidence`` aggregates its evidence per
-package, and ``*_cell`` turns that aggregate, once joined to the universe,
-into ``value`` and ``status`` columns. A single-metric assessment joins one
-aggregate; ``assess_packages`` joins all five onto the universe and builds
-every cell in one projection.
-
-Each assessment returns ``repository, package, value, status`` and extra
-counts; ``status`` is ``'ok'``, ``'na'`` or ``'error'`` and ``value`` is
-NULL unless ``ok``.
+"""Assessment of packages from evidence tables.
+
+Every metric's definition reduces its evidence to one row per
+``(repository, package)``, and a left join onto the package universe turns
+that into cells. Evidence is filtered by date before any shuffle, and the
+aggregations combine map-side, so a package that holds a large share of the
+evidence rows costs one row per task before the exchange. All aggregations
+share one key, so the joins that assemble the cells reuse the partitioning
+instead of shuffling again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from ..functions.columns import clean_name, date_lit, dated_by
-from ..sources.events import distinct_downloads, issue_states
-from ..tables import DEFAULT_RUN_DATE, METRICS
-
-KEY = ["repository", "package"]
-
-#: Characters a release note needs to count as substantive.
-NEWS_MIN_CHARS = 500
-#: Length of the download window in days.
-DOWNLOAD_WINDOW_DAYS = 365
-
-
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn("package", clean_name("package"))
-
-
-def news_evidence(release_notes: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Per package: counting notes, fetched notes, whether a fetched note is long."""
-    return (
-        _keyed(release_notes.select("repository", "package", "published_at", "body", "fetch_error"))
-        .where(dated_by("published_at", run_date))
-        .groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("_notes"),
-            F.count(F.when(F.col("fetch_error").isNull(), F.lit(1))).alias("_fetched"),
-            F.max(
-                F.when(F.col("fetch_error").isNull(), F.char_length("body") >= NEWS_MIN_CHARS)
-            ).alias("_long_note"),
-        )
-    )
-
-
-def news_cell() -> dict[str, Column]:
-    """``value, status, notes`` of ``has_news`` from joined ``news_evidence``."""
-    status = (
-        F.when(F.col("_notes").isNull(), F.lit("na"))
-        .when(F.col("_fetched") == 0, F.lit("error"))
-        .otherwise(F.lit("ok"))
-    )
-    return {
-        "value": F.when(status == "ok", F.coalesce(F.col("_long_note"), F.lit(False))),
-        "status": status,
-        "notes": F.coalesce(F.col("_notes"), F.lit(0)).cast("bigint"),
-    }
-
-
-def assess_has_news(universe: DataFrame, release_notes: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Whether a package has substantive release notes as of ``run_date``.
-
-    A note counts when it was published on or before the run date. With no
-    counting note the status is ``na``; when every counting note failed to
-    fetch it is ``error``; otherwise ``ok`` and the value is true when a
-    fetched note has at least 500 characters. ``notes`` counts counting notes.
-    """
-    j = universe.join(news_evidence(release_notes, run_date), KEY, "left")
-    return j.select(*KEY, *[c.alias(n) for n, c in news_cell().items()])
-
-
-def _downloads_in_window(downloads: DataFrame, run_date, days: int) -> DataFrame:
-    r = date_lit(run_date)
-    return downloads.where((F.col("day") <= r) & (F.col("day") > F.date_sub(r, days)))
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def yearly_downloads_evidence(downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Per package: downloads in the 365 days ending at ``run_date``, repeats once."""
-    window = _downloads_in_window(
-        downloads.select("download_id", "repository", "package", "day", "count"),
-        run_date,
-        DOWNLOAD_WINDOW_DAYS,
-    )
-    return _keyed(distinct_downloads(window)).groupBy(*KEY).agg(F.sum("count").alias("_total"))
+from ..functions.columns import date_lit
+from ..metrics import BUNDLED, KEY, Metric, definition
+from ..tables import DEFAULT_RUN_DATE, as_date, stage
 
 
-def yearly_downloads_cell() -> dict[str, Column]:
-    """``value, status`` of ``yearly_downloads``: always ``ok``, 0 without downloads."""
-    return {
-        "value": F.coalesce(F.col("_total"), F.lit(0)).cast("bigint"),
-        "status": F.lit("ok"),
-    }
+def _gathered(metric: Metric, evidence: DataFrame, run_date) -> DataFrame:
+    """One row per key with evidence: what the metric gathers as a struct named after it."""
+    found = metric.gather(evidence, run_date)
+    return found.select(*metric.key, F.struct(*[c for c in found.columns if c not in metric.key]).alias(metric.name))
 
 
-def assess_yearly_downloads(
-    universe: DataFrame, downloads: DataFrame, run_date=DEFAULT_RUN_DATE
+def assess_metric(
+    universe: DataFrame,
+    metric: Metric | str,
+    evidence: DataFrame,
+    run_date=DEFAULT_RUN_DATE,
+    counts: Sequence[str] = (),
 ) -> DataFrame:
-    """Downloads in the 365 days ending at ``run_date``; always ``ok``, 0 when none."""
-    j = universe.join(yearly_downloads_evidence(downloads, run_date), KEY, "left")
-    return j.select(*KEY, *[c.alias(n) for n, c in yearly_downloads_cell().items()])
-
+    """Assess every package of ``universe`` on one metric.
 
-def close_rate_evidence(issues: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Per package: issues opened by ``run_date`` and how many are closed at it."""
-    opened = issues.where(dated_by("opened_at", run_date))
-    states = issue_states(opened, as_of=run_date)
-    return states.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("_issues"),
-        F.count(F.when(F.col("state") == "closed", F.lit(1))).alias("_closed"),
-    )
-
-
-def close_rate_cell() -> dict[str, Column]:
-    """``value, status, issues`` of ``issue_close_rate``: ``na`` without counted issues."""
-    return {
-        "value": (F.col("_closed") / F.col("_issues")).cast("double"),
-        "status": F.when(F.col("_issues").isNull(), F.lit("na")).otherwise(F.lit("ok")),
-        "issues": F.coalesce(F.col("_issues"), F.lit(0)).cast("bigint"),
-    }
-
-
-def assess_issue_close_rate(universe: DataFrame, issues: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Share of a package's issues that are closed at ``run_date``.
-
-    An issue counts when opened on or before the run date; its state is that
-    of its latest stated event up to the run date, open when there is none.
-    ``na`` when the package has no counted issue.
+    Output: ``repository, package, value, status`` and the gathered
+    ``counts`` (0 without evidence). ``status`` is ``'ok'``, ``'na'`` or
+    ``'error'`` and ``value`` is NULL unless ``ok``.
     """
-    j = universe.join(close_rate_evidence(issues, run_date), KEY, "left")
-    return j.select(*KEY, *[c.alias(n) for n, c in close_rate_cell().items()])
-
-
-def idle_evidence(downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Per package: the last download day on or before ``run_date``."""
-    r = date_lit(run_date)
-    return (
-        _keyed(downloads.select("repository", "package", "day").where(F.col("day") <= r))
-        .groupBy(*KEY)
-        .agg(F.max("day").alias("_last_day"))
-    )
-
-
-def idle_cell(run_date=DEFAULT_RUN_DATE) -> dict[str, Column]:
-    """``value, status`` of ``days_idle``: ``na`` without a download day."""
-    return {
-        "value": F.datediff(date_lit(run_date), F.col("_last_day")).cast("int"),
-        "status": F.when(F.col("_last_day").isNull(), F.lit("na")).otherwise(F.lit("ok")),
-    }
-
-
-def assess_days_idle(universe: DataFrame, downloads: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Days between a package's last download day (up to ``run_date``) and ``run_date``."""
-    j = universe.join(idle_evidence(downloads, run_date), KEY, "left")
-    return j.select(*KEY, *[c.alias(n) for n, c in idle_cell(run_date).items()])
-
-
-def coverage_evidence(coverage_reports: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Per package: the latest coverage report on or before ``run_date``."""
-    return (
-        _keyed(coverage_reports.select("repository", "package", "reported_at", "report_id", "fraction"))
-        .where(dated_by("reported_at", run_date))
-        .groupBy(*KEY)
-        .agg(
-            F.max(
-                F.struct(
-                    F.col("reported_at").alias("at"),
-                    F.col("report_id").alias("id"),
-                    F.col("fraction").alias("fraction"),
-                )
-            ).alias("_latest")
-        )
-    )
-
-
-def coverage_cell() -> dict[str, Column]:
-    """``value, status`` of ``test_coverage``: ``error`` for an unusable latest fraction."""
-    f = F.col("_latest.fraction")
-    status = (
-        F.when(F.col("_latest").isNull(), F.lit("na"))
-        .when(f.isNull() | F.isnan(f) | (f < 0) | (f > 1), F.lit("error"))
-        .otherwise(F.lit("ok"))
+    metric, run_date = definition(metric), as_date(run_date)
+    found = F.col(metric.name)
+    cell = metric.cell(found, run_date)
+    return universe.join(_gathered(metric, evidence, run_date), list(metric.key), "left").select(
+        *KEY,
+        cell["value"].alias("value"),
+        cell["status"].alias("status"),
+        *[F.coalesce(found[name], F.lit(0)).cast("bigint").alias(name) for name in counts],
     )
-    return {"value": F.when(status == "ok", f).cast("double"), "status": status}
 
 
-def assess_test_coverage(
-    universe: DataFrame, coverage_reports: DataFrame, run_date=DEFAULT_RUN_DATE
+def add_cells(
+    rows: DataFrame,
+    evidence: Mapping[str, DataFrame],
+    run_date,
+    metrics: Iterable[Metric | str],
+    stage_dir: str | None = None,
 ) -> DataFrame:
-    """Latest reported coverage as of ``run_date``.
+    """``rows`` with an assessment cell for each metric as a further column.
 
-    The latest report (ties to the greatest ``report_id``) decides: ``na``
-    without a report, ``error`` when its fraction is NULL, NaN or outside
-    [0, 1], else ``ok``.
+    ``rows`` has ``repository, package`` and what the metrics name besides;
+    keys may repeat. With ``stage_dir`` each metric's gathered evidence is
+    written there as a table of its own, or read if it is there already.
     """
-    j = universe.join(coverage_evidence(coverage_reports, run_date), KEY, "left")
-    return j.select(*KEY, *[c.alias(n) for n, c in coverage_cell().items()])
-
-
-#: Error message stored in a failed cell, per metric that can fail.
-ERROR_MESSAGES = {
-    "has_news": "release notes could not be fetched",
-    "test_coverage": "coverage report unusable",
-}
-
-
-def _as_cell(name: str, cell: dict[str, Column]) -> Column:
-    """The assessment cell struct of one metric."""
-    return F.struct(
-        cell["value"].alias("value"),
-        cell["status"].alias("status"),
-        F.when(cell["status"] == "error", F.lit(ERROR_MESSAGES.get(name, "assessment failed")))
-        .cast("string")
-        .alias("error"),
-        F.lit(None).cast("string").alias("trace"),
-    ).alias(name)
+    metrics, run_date, columns = [definition(metric) for metric in metrics], as_date(run_date), rows.columns
+    for metric in metrics:
+        found = _gathered(metric, evidence[metric.evidence], run_date)
+        if stage_dir is not None:
+            found = stage(found, f"{stage_dir}/{metric.name}")
+        rows = rows.join(found, list(metric.key), "left")
+    return rows.select(*columns, *[metric.cell(F.col(metric.name), run_date) for metric in metrics])
 
 
 def assess_packages(
     universe: DataFrame,
-    release_notes: DataFrame,
-    downloads: DataFrame,
-    issues: DataFrame,
-    coverage_reports: DataFrame,
+    evidence: Mapping[str, DataFrame],
     run_date=DEFAULT_RUN_DATE,
+    metrics: Iterable[Metric | str] = tuple(BUNDLED),
+    stage_dir: str | None = None,
 ) -> DataFrame:
-    """Assess every package of ``universe`` on all five metrics.
+    """Assess every package of ``universe`` on all ``metrics``.
 
     ``universe`` holds ``repository, package`` (and may carry ``version``),
-    one row per package. Output: the universe columns, ``run_date``, then
-    one cell ``struct<value, status, error, trace>`` per metric in
-    ``METRICS`` order. A failed metric stays in its cell with status
-    ``error``. The five evidence aggregations are joined onto the universe
-    once each, all on the same key.
+    one row per package; ``evidence`` has the tables that the metrics name.
+    Output: the universe columns, ``run_date``, then one cell
+    ``struct<value, status, error, trace>`` per metric. A failed metric
+    stays in its cell with status ``error``.
+
+    With ``stage_dir`` each metric's gathered evidence is written there as
+    a table of its own. A repeated call with the same folder reads the
+    tables that are complete and gathers only the others, so an interrupted
+    assessment loses at most the metric that it was working on.
     """
-    evidence = [
-        news_evidence(release_notes, run_date),
-        yearly_downloads_evidence(downloads, run_date),
-        close_rate_evidence(issues, run_date),
-        idle_evidence(downloads, run_date),
-        coverage_evidence(coverage_reports, run_date),
-    ]
-    out = universe
-    for ev in evidence:
-        out = out.join(ev, KEY, "left")
-    cells = {
-        "has_news": news_cell(),
-        "yearly_downloads": yearly_downloads_cell(),
-        "issue_close_rate": close_rate_cell(),
-        "days_idle": idle_cell(run_date),
-        "test_coverage": coverage_cell(),
-    }
     extra = [c for c in universe.columns if c not in KEY]
-    return out.select(
-        *KEY, *extra, date_lit(run_date).alias("run_date"), *[_as_cell(m, cells[m]) for m in METRICS]
-    )
+    universe = universe.select(*KEY, *extra, date_lit(run_date).alias("run_date"))
+    return add_cells(universe, evidence, run_date, metrics, stage_dir)

@@ -45,7 +45,7 @@ def read_catalog(spark: SparkSession, path: str, schema: StructType | None = Non
     (a repository named ``01`` stays a string).
     """
     merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    fields = [StructField(f.name, PARTITION_TYPES.get(f.name, f.dataType)) for f in merged]
+    fields = [StructField(f.name, PARTITION_TYPES.get(f.name, f.dataType), metadata=f.metadata) for f in merged]
     fields += [f for f in schema or () if f.name not in merged.names]
     return spark.read.schema(StructType(fields)).parquet(path)
 
@@ -75,8 +75,8 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
     """Every row of each repository's newest run; older rows never show.
 
     The newest run per repository is a tiny aggregate (one row per
-    repository, combined map-side); it is broadcast after a size check and
-    applied as a semi join, so the snapshot rows are not shuffled.
+    repository, combined map-side), applied as a semi join; adaptive execution
+    broadcasts it, so the snapshot rows are not shuffled.
     """
     newest = history.groupBy("repository").agg(F.max("run_date").alias("run_date"))
     return history.join(newest, ["repository", "run_date"], "left_semi").select(

@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clean_name, date_lit
 from ..functions.ranking import positions
+from ..metrics import cell_columns
 from ..tables import META_COLUMNS, METRICS
 
 #: Marker that replaces the message of a failed metric cell.
 ERROR_MARKER = "pkg_metric_error"
 
 
-def _metrics_of(df: DataFrame, metrics: Sequence[str] | None) -> list[str]:
-    if metrics is None:
-        return [m for m in METRICS if m in df.columns]
-    return list(metrics)
-
-
 def clean_cell(cell: Column) -> Column:
     """``struct<value, status, error>`` of a cell, with failures reduced to the marker.
 
@@ -60,9 +55,10 @@ def clean_assessments(
     """Publishable assessed rows: error markers, no traces, labels kept.
 
     Idempotent: cleaning a cleaned table changes nothing. Row order and
-    other rows never matter.
+    other rows never matter. Without ``metrics`` every column of cells is
+    cleaned, whatever its metric.
     """
-    ms = _metrics_of(assessed, metrics)
+    ms = cell_columns(assessed) if metrics is None else metrics
     labels = labels or {}
     out = []
     for c in assessed.columns:
@@ -75,8 +71,11 @@ def clean_assessments(
 
 
 def split_metrics(df: DataFrame, key: Sequence[str] = ("assessment_id",), metrics=None):
-    """Separate ``(metadata, metrics)``; both keep ``key`` for re-attaching."""
-    ms = _metrics_of(df, metrics)
+    """Separate ``(metadata, metrics)``; both keep ``key`` for re-attaching.
+
+    Without ``metrics`` these are all columns of assessment cells.
+    """
+    ms = cell_columns(df) if metrics is None else metrics
     meta = [c for c in df.columns if c not in ms]
     return df.select(*meta), df.select(*key, *ms)
 

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from ..functions.columns import clean_name, date_lit, version_greater
 from ..functions.ranking import cumulative_counts
-from ..functions.scores import mean_score, metric_score
+from ..functions.scores import metric_scores, weighted_score
+from ..metrics import Metric, metrics_of
 from ..tables import METRICS
 PKG_KEY = ["repository", "package", "run_date"]
 
@@ -205,18 +206,18 @@ def package_lifecycle(assessed: DataFrame) -> DataFrame:
     )
 
 
-def scored_runs(assessed: DataFrame, metrics: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def scored_runs(assessed: DataFrame, metrics: Sequence[Metric | str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One scored row per ``(repository, trimmed package, run_date)``.
 
     When a key repeats, the row with the smallest ``assessment_id`` is used.
     Output: the key, ``assessment_id``, ``pkg_score`` (1 - mean of the
     available metric scores), one score per metric and the ``keep`` columns.
     """
-    ms = [m for m in (metrics or METRICS) if m in assessed.columns]
+    scores = metric_scores(metrics_of(assessed, metrics))
     row = F.struct(
         F.col("assessment_id").alias("assessment_id"),
-        mean_score(ms).alias("pkg_score"),
-        *[metric_score(m).alias(m) for m in ms],
+        weighted_score(scores).alias("pkg_score"),
+        *[score.alias(name) for name, score in scores.items()],
         *[F.col(k).alias(k) for k in keep],
     )
     picked = (

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_name, date_lit
-from ..functions.scores import in_range, metric_score, metric_scores, usable_value, weighted_score
-from ..tables import DEFAULT_RUN_DATE, META_COLUMNS, METRICS
+from ..functions.scores import metric_score, metric_scores, usable_value, weighted_score
+from ..metrics import Metric, metrics_of
+from ..tables import DEFAULT_RUN_DATE, METRICS
 
 #: Upper bound on the rows of a weight table collected to the driver.
 MAX_WEIGHT_ROWS = 100_000
@@ -51,51 +52,45 @@ def all_scheme_weights(weight_schemes: DataFrame) -> dict[str, dict[str, float]]
     return out
 
 
-def _metrics_of(df: DataFrame, metrics: Sequence[str] | None) -> list[str]:
-    if metrics is None:
-        return [m for m in METRICS if m in df.columns]
-    return list(metrics)
-
-
 def score_packages(
     assessed: DataFrame,
     weights: Mapping[str, float] | None = None,
     na_policy: str = "renormalize",
-    metrics: Sequence[str] | None = None,
+    metrics: Sequence[Metric | str] | None = None,
 ) -> DataFrame:
     """Score assessed rows per metric and overall.
 
     Output: the metadata columns present in ``assessed``, ``pkg_score`` and a
     double score per metric. ``weights=None`` weighs every metric 1. With the
     default policy a metric without a score does not hurt the package; with
-    ``na_policy="zero"`` it counts as a score of 0.
+    ``na_policy="zero"`` it counts as a score of 0. ``metrics`` are the
+    definitions to score by, the bundled ones unless given.
     """
-    ms = _metrics_of(assessed, metrics)
+    scores = metric_scores(metrics_of(assessed, metrics))
+    ms = list(scores)
     unknown = set(weights or {}) - set(ms) - set(METRICS)
     if unknown:
         raise ValueError(f"weights name unknown metrics: {sorted(unknown)}")
-    scores = metric_scores(ms)
     meta = [c for c in assessed.columns if c not in ms]
     scored = assessed.select(*meta, *[scores[m].alias(m) for m in ms])
     overall = weighted_score({m: F.col(m) for m in ms}, weights, na_policy)
     return scored.select(*meta, overall.alias("pkg_score"), *ms)
 
 
-def unpivot_metric_scores(assessed: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
+def unpivot_metric_scores(assessed: DataFrame, metrics: Sequence[Metric | str] | None = None) -> DataFrame:
     """One row per assessed row and metric with the cell's status and score.
 
     Null cells are kept (status and score NULL), so each input row gives
     exactly one row per metric.
     """
-    ms = _metrics_of(assessed, metrics)
     cells = F.array(
         *[
             F.struct(
-                F.lit(m).alias("metric"),
-                F.col(m)["status"].alias("status"),
+                F.lit(m.name).alias("metric"),
+                F.col(m.name)["status"].alias("status"),
                 metric_score(m).alias("score"),
             )
-            for m in ms
+            for m in metrics_of(assessed, metrics)
         ]
     )
     ids = [c for c in ("assessment_id", "repository", "package", "run_date") if c in assessed.columns]
@@ -108,6 +103,7 @@ def derive_weights(
     probe: str | None,
     repository: str,
     run_date=DEFAULT_RUN_DATE,
+    metrics: Sequence[Metric | str] | None = None,
 ) -> DataFrame:
     """Weights from one probe package: 1.0 when the probe gets the metric, else 0.0; all 1.0 without a probe.
 
@@ -123,20 +119,16 @@ def derive_weights(
         & (F.col("run_date") == date_lit(run_date))
         & (clean_name("package") == probe)
     )
-    known = [m for m in METRICS if m in assessed.columns]
+    known = metrics_of(assessed, metrics)
     flags = probe_rows.agg(
         F.count(F.lit(1)).alias("_probe_rows"),
-        *[
-            F.max(usable_value(m) & F.coalesce(in_range(m, F.col(m)["value"]), F.lit(False)))
-            .alias(m)
-            for m in known
-        ],
+        *[F.max(usable_value(m)).alias(m.name) for m in known],
     )
     missing = F.lit(f"probe package {probe!r} has no assessed row")
     per_metric = flags.select(
         "_probe_rows",
         F.inline(
-            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("ok")) for m in known])
+            F.array(*[F.struct(F.lit(m.name).alias("metric"), F.col(m.name).alias("ok")) for m in known])
         ),
     )
     return (
@@ -164,15 +156,15 @@ def compare_weightings(
     assessed: DataFrame,
     schemes: Mapping[str, Mapping[str, float]],
     baseline: str = "uniform",
-    metrics: Sequence[str] | None = None,
+    metrics: Sequence[Metric | str] | None = None,
 ) -> DataFrame:
     """Score every row under every scheme, with the change against ``baseline``.
 
     The schemes are literals, so the fan-out is an ``inline`` of one struct
     per scheme: each row is read once and no join is needed.
     """
-    ms = _metrics_of(assessed, metrics)
-    scores = {m: metric_score(m) for m in ms}
+    scores = metric_scores(metrics_of(assessed, metrics))
+    ms = list(scores)
     base = schemes.get(baseline)
     if base is None:
         raise ValueError(f"baseline scheme {baseline!r} is not defined")
@@ -197,8 +189,3 @@ def compare_weightings(
             (F.col("pkg_score") - F.col("_base")).alias("delta"),
         )
     )
-
-
-def metadata_columns(df: DataFrame) -> list[str]:
-    """Metadata columns of an assessed table, in published order."""
-    return [c for c in META_COLUMNS if c in df.columns]

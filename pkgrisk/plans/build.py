@@ -6,9 +6,10 @@ batch; batches only bound how much work a failure can lose:
 
 1. The run date is the last day with download data (one small action).
 2. The package universe is the current listing, one row per package.
-3. All packages are assessed in one distributed pass over the evidence and
-   the result is staged partitioned by batch. This is the expensive step;
-   it is skipped when its stage already completed.
+3. Each metric reduces its evidence to one row per package, which is staged
+   on its own. This is the expensive step; an interrupted run repeats only
+   the metrics that were not complete. The assembled cells are staged
+   partitioned by batch.
 4. Weights come from the probe package's assessment: a metric the probe
    cannot get weighs 0. They are computed once per run and shared by all
    batches, so the batch count cannot change a score.
@@ -22,7 +23,8 @@ batch; batches only bound how much work a failure can lose:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ from ..operators.downloads import latest_download_day
 from ..operators.history import add_percentile
 from ..operators.scoring import derive_weights, score_packages, weights_as_dict
 from ..sources.index import current_package_index
-from ..tables import METRICS, materialize, path_exists
+from ..metrics import BUNDLED, Metric, definition
+from ..tables import METRICS, is_complete, materialize, path_exists, stage
 
 #: Number of batches a run is split into.
 DEFAULT_BATCHES = 8
@@ -60,6 +63,12 @@ class Evidence:
     release_notes: DataFrame
     coverage_reports: DataFrame
     metric_catalog: DataFrame
+    #: Tables that only further metrics read, by name.
+    others: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All tables by name."""
+        return {name: table for name, table in vars(self).items() if name != "others"} | dict(self.others)
 
 
 def batch_assignment(packages: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -111,14 +120,7 @@ def run_scores(
         run_date = run_date_of(evidence)
     universe = current_package_index(evidence.package_index).select("repository", "package", "version")
     assessed = materialize(
-        assess_packages(
-            universe,
-            evidence.release_notes,
-            evidence.downloads,
-            evidence.issues,
-            evidence.coverage_reports,
-            run_date,
-        ),
+        assess_packages(universe, evidence.tables(), run_date),
         "run-assessed",
     )
     weights = weights_as_dict(
@@ -132,10 +134,6 @@ def run_scores(
     )
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def _batch_done(spark: SparkSession, table: str, k: int) -> bool:
     """A batch is done when its partition of ``table`` was committed.
 
@@ -154,54 +152,50 @@ def build_snapshot(
     spark: SparkSession,
     evidence: Evidence,
     catalog: str,
-    stage: str,
+    stage_dir: str,
     probe: str = DEFAULT_PROBE,
     probe_repository: str = DEFAULT_PROBE_REPOSITORY,
     scorer_version: str = __version__,
     runtime_version: str | None = None,
     batches: int = DEFAULT_BATCHES,
     stop_after_batches: int | None = None,
+    metrics: Iterable[Metric | str] = tuple(BUNDLED),
 ) -> DataFrame:
     """Run or resume a snapshot build; returns the published scored snapshot.
 
-    ``stage`` holds the run's intermediate tables; calling again with the
-    same ``stage`` resumes, redoing only unfinished batches. A resumed run keeps
+    ``stage_dir`` holds the run's intermediate tables; calling again with the
+    same folder resumes, redoing only unfinished metrics and batches. A resumed run keeps
     the date and versions that it began with, whatever evidence has arrived since.
+    Packages are assessed on ``metrics``; those that the metric catalog does not name weigh 0.
     The assessed snapshot is published beside the scored one; ``latest_published``
     reads the newest of either.
     ``stop_after_batches`` stops the run (raising ``BuildInterrupted``)
     after that many of the unfinished batches were written in this call.
     """
-    run_path = f"{stage}/run"
-    if not _done(spark, run_path):
+    metrics = [definition(metric) for metric in metrics]
+    run_path = f"{stage_dir}/run"
+    if not is_complete(spark, run_path):
         begun = (run_date_of(evidence), scorer_version, runtime_version or spark.version)
         begun = spark.createDataFrame([begun], "run_date date, scorer_version string, runtime_version string")
         begun.write.mode("overwrite").parquet(run_path)
     run_date, scorer_version, runtime_version = spark.read.parquet(run_path).first()
     universe = current_package_index(evidence.package_index).select("repository", "package", "version")
-    assessed_path = f"{stage}/assessed_raw"
-    if not _done(spark, assessed_path):
-        assessed = assess_packages(
-            universe,
-            evidence.release_notes,
-            evidence.downloads,
-            evidence.issues,
-            evidence.coverage_reports,
-            run_date,
-        )
-        staged = assessed.join(batch_assignment(universe, batches).drop("position"), ["repository", "package"])
-        staged.write.mode("overwrite").partitionBy("batch").parquet(assessed_path)
+    assessed_path = f"{stage_dir}/assessed_raw"
+    if not is_complete(spark, assessed_path):
+        assessed = assess_packages(universe, evidence.tables(), run_date, metrics, f"{stage_dir}/gathered")
+        batch = batch_assignment(universe, batches).drop("position")
+        stage(assessed.join(batch, ["repository", "package"]), assessed_path, partition_by=("batch",))
     assessed = spark.read.parquet(assessed_path)
 
     weights = weights_as_dict(
-        derive_weights(assessed, evidence.metric_catalog, probe, probe_repository, run_date)
+        derive_weights(assessed, evidence.metric_catalog, probe, probe_repository, run_date, metrics)
     )
-    labels = metric_labels(evidence.metric_catalog)
+    labels = {metric.name: metric.label for metric in metrics} | metric_labels(evidence.metric_catalog)
 
     pending = [
         k
         for k in range(1, batches + 1)
-        if not (_batch_done(spark, f"{stage}/assessed", k) and _batch_done(spark, f"{stage}/scored", k))
+        if not (_batch_done(spark, f"{stage_dir}/assessed", k) and _batch_done(spark, f"{stage_dir}/scored", k))
     ]
     interrupted = stop_after_batches is not None and stop_after_batches < len(pending)
     if interrupted:
@@ -210,8 +204,8 @@ def build_snapshot(
         part = assessed.where(F.col("batch").isin(pending))
         part = stamp_run(part, run_date, scorer_version, runtime_version)
         cleaned = order_columns(clean_assessments(part, labels))
-        scored = order_columns(score_packages(part, weights))
-        for out, path in ((cleaned, f"{stage}/assessed"), (scored, f"{stage}/scored")):
+        scored = order_columns(score_packages(part, weights, metrics=metrics))
+        for out, path in ((cleaned, f"{stage_dir}/assessed"), (scored, f"{stage_dir}/scored")):
             (
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -221,11 +215,11 @@ def build_snapshot(
     if interrupted:
         raise BuildInterrupted(f"stopped after batches {pending}")
 
-    publish_assessed = spark.read.parquet(f"{stage}/assessed").drop("batch")
-    publish_scored = spark.read.parquet(f"{stage}/scored").drop("batch")
+    publish_assessed = spark.read.parquet(f"{stage_dir}/assessed").drop("batch")
+    publish_scored = spark.read.parquet(f"{stage_dir}/scored").drop("batch")
     write_snapshot(publish_assessed, f"{catalog}/assessed")
     write_snapshot(publish_scored, f"{catalog}/scored")
 
     published = latest_published(spark, catalog, "scored")
     lead = ["repository", "package", "version", "run_date", "scorer_version", "runtime_version", "pkg_score"]
-    return published.select(*lead, *[m for m in METRICS if m in published.columns])
+    return published.select(*lead, *[m.name for m in metrics if m.name in published.columns])

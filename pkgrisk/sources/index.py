@@ -181,11 +181,10 @@ def index_version_changes(listings: DataFrame) -> DataFrame:
     row per package and listing. For every listing after a repository's
     first, each package in it or in the previous listing gets ``added``,
     ``removed``, ``upgraded``, ``downgraded``, ``same``, or ``unknown`` when
-    a version is missing. The listing calendar (one row per listing) is
-    small and broadcast after a size check.
+    a version is missing.
 
     ``listings`` is written once to the shared work folder and read by the
-    calendar, its size check and both sides of the comparison, so the raw
+    calendar and both sides of the comparison, so the raw
     index text behind it is parsed once.
     """
     from pyspark.sql import Window

@@ -86,3 +86,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` at ``path`` unless an earlier run completed that, and read it back.
+
+    The marker of a complete table appears when its job has committed, so a
+    job that failed midway is repeated and a finished one never is.
+    """
+    if not is_complete(df.sparkSession, path):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -8,13 +8,14 @@ from pkgrisk.jobs import catalog as jc
 from pkgrisk.jobs import evidence as je
 from pkgrisk.jobs import scores as js
 from pkgrisk.jobs import streams as jst
+from pkgrisk.jobs import trials as jt
 from pkgrisk.jobs.oracle import oracle_queries
 
 from .compare import assert_same, duck
 from .conftest import data_dir
 
 JOBS = {}
-for module in (jc, je, js, jst):
+for module in (jc, je, js, jst, jt):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
