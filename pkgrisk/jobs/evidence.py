@@ -125,14 +125,9 @@ def upsert_issue_state(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     out_dir = out_dir or fresh_dir(spark, "issue_state")
     events = read_table(spark, root, "issues")
-    target = seen = None
-    for version in range(2):
-        target, seen = I.merge_issue_events(target, seen, events)
-        target.write.mode("overwrite").parquet(f"{out_dir}/state/v{version}")
-        seen.write.mode("overwrite").parquet(f"{out_dir}/seen/v{version}")
-        target = spark.read.parquet(f"{out_dir}/state/v{version}")
-        seen = spark.read.parquet(f"{out_dir}/seen/v{version}")
-    return I.issue_state_view(target)
+    for _ in range(2):
+        states = I.merge_issue_events(out_dir, events)
+    return I.issue_state_view(states.read(spark))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:

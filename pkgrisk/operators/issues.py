@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clean_name, date_lit, dated_by, utc_date
 from ..sources.events import issue_states
-from ..tables import DEFAULT_RUN_DATE
+from ..tables import DEFAULT_RUN_DATE, materialize
+from .keyed import DEFAULT_BUCKETS, KeyedTable
 
 ISSUE_STATE_COLUMNS = (
     "issue_id",
@@ -65,27 +66,10 @@ def _state_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_issue_events(target: DataFrame | None, seen: DataFrame | None, events: DataFrame):
-    """Merge change events into the keyed issue-state table.
-
-    ``target`` is the state table (``issue_id`` key plus the mergeable
-    ``cur`` struct), ``seen`` the ids of events merged so far. Events
-    already seen, or repeated (repeats are exact copies, dropped as equal
-    rows), are ignored, so re-merging changes nothing;
-    every field is a maximum, minimum or sum, so merging in any order or in
-    any number of merges gives the same table. Returns ``(target, seen)``.
-    """
-    fresh = events.select(
-        "event_id", "issue_id", "repository", "package", "opened_at", "updated_at", "state"
-    ).distinct()
-    if seen is not None:
-        fresh = fresh.join(seen, "event_id", "left_anti")
-    delta = _state_rows(fresh)
-    new_seen = fresh.select("event_id") if seen is None else seen.unionByName(fresh.select("event_id"))
-    if target is None:
-        return delta, new_seen
-    both = target.unionByName(delta)
-    merged = both.groupBy("issue_id").agg(
+def _merge_states(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Every field is a maximum, a minimum or a sum, so the order and number of merges do not matter."""
+    rows = changes if stored is None else stored.unionByName(changes)
+    return rows.groupBy("issue_id").agg(
         F.first("repository", ignorenulls=True).alias("repository"),
         F.first("package", ignorenulls=True).alias("package"),
         F.min("opened_at").alias("opened_at"),
@@ -93,7 +77,31 @@ def merge_issue_events(target: DataFrame | None, seen: DataFrame | None, events:
         F.max("last_update").alias("last_update"),
         F.sum("events").alias("events"),
     )
-    return merged, new_seen
+
+
+def merge_issue_events(path: str, events: DataFrame, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    """Merge change events into the keyed issue-state table at ``path``; returns the table.
+
+    The ids of merged events are kept in a table beside it, dealt by issue like the
+    states, so both rewrite only the buckets of the issues that changed. Events already
+    merged, or repeated (repeats are exact copies, dropped as equal rows), are ignored:
+    merging the same events again changes nothing. The states' version says which ids
+    count, so a merge that stopped between the two tables is simply done again.
+    """
+    spark = events.sparkSession
+    states = KeyedTable(f"{path}/states", ["issue_id"], buckets)
+    seen = KeyedTable(f"{path}/seen", ["issue_id", "event_id"], buckets)
+    current = states.version(spark)
+    version = 0 if current is None else current + 1
+    fresh = events.select(
+        "event_id", "issue_id", "repository", "package", "opened_at", "updated_at", "state"
+    ).distinct()
+    if current is not None and (known := seen.read(spark, current)) is not None:
+        fresh = fresh.join(known, ["issue_id", "event_id"], "left_anti")
+    fresh = materialize(fresh, "fresh-events")
+    seen.merge(fresh.select("issue_id", "event_id"), version=version, bucket_by=["issue_id"], again=True)
+    states.merge(materialize(_state_rows(fresh), "changed-states"), _merge_states, version=version)
+    return states
 
 
 def issue_state_view(target: DataFrame) -> DataFrame:

@@ -3,11 +3,10 @@
 Both jobs read an append-only Parquet folder as a stream, drop repeated
 events with streaming deduplication state, aggregate with keyed streaming
 state, and hand each micro-batch's changed keys to ``foreachBatch``, which
-appends them, tagged with the batch id, to a keyed change table. A rerun of
-the same batch after a failure overwrites that batch's folder, so the sink
-is idempotent; the checkpoint makes a stop and restart continue where it
-left off without counting a row twice. Reading the keyed table takes the
-newest version of each key.
+merges them into a stored table with one row per key. A batch that runs
+again after a failure finds its version there and changes nothing; the
+checkpoint makes a stop and restart continue where it left off without
+counting a row twice.
 """
 
 from .jobs import (

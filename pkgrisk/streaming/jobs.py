@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.columns import clean_name, clean_state
-
-BATCH_COLUMN = "_batch"
-
+from ..operators.keyed import KeyedTable
+from ..tables import materialize
 
 def _source(
     spark: SparkSession,
@@ -29,27 +28,24 @@ def _source(
     return reader.parquet(path)
 
 
-def keyed_sink(target: str):
-    """``foreachBatch`` writer appending a batch's changed keys under its id.
+def keyed_sink(target: KeyedTable):
+    """``foreachBatch`` writer that puts a batch's changed rows in the place of the stored ones.
 
-    The folder of a batch is overwritten if the batch is replayed after a
-    failure, so each batch lands exactly once.
+    A batch is merged as the table's version of that number, so one that is
+    replayed after a failure changes nothing. A table belongs to one
+    checkpoint: a new one numbers its batches from 0 again.
     """
 
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # the merge reads the changes three times
+        target.merge(materialize(batch, "stream-batch"), version=batch_id)
 
     return write
 
 
 def read_keyed_table(spark: SparkSession, target: str, key_cols: Sequence[str]) -> DataFrame:
-    """Newest version of every key of a change table written by ``keyed_sink``."""
-    changes = spark.read.parquet(target)
-    values = [c for c in changes.columns if c not in key_cols and c != BATCH_COLUMN]
-    newest = changes.groupBy(*key_cols).agg(
-        F.max(F.struct(F.col(BATCH_COLUMN).alias("_b"), *[F.col(c).alias(c) for c in values])).alias("_v")
-    )
-    return newest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """The current row of every key in a table that a stream maintains."""
+    return KeyedTable(target, key_cols).read(spark)
 
 
 #: Session setting that names the streaming state store.
@@ -67,7 +63,7 @@ def _state_store_unchosen(spark: SparkSession) -> bool:
 
 
 def _start(
-    agg: DataFrame, checkpoint: str, target: str, available_now: bool = True
+    agg: DataFrame, checkpoint: str, target: str, key: Sequence[str], available_now: bool = True
 ) -> StreamingQuery:
     """Start ``agg`` in update mode into the keyed sink.
 
@@ -83,7 +79,7 @@ def _start(
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(keyed_sink(target))
+        .foreachBatch(keyed_sink(KeyedTable(target, key)))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -114,7 +110,7 @@ def daily_download_totals_stream(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
         )
     )
-    return _start(agg, checkpoint, target)
+    return _start(agg, checkpoint, target, ["repository", "package", "day"])
 
 
 def issue_state_stream(
@@ -159,7 +155,7 @@ def issue_state_stream(
             "events",
         )
     )
-    return _start(agg, checkpoint, target)
+    return _start(agg, checkpoint, target, ["issue_id"])
 
 
 def run_to_completion(query: StreamingQuery) -> None:

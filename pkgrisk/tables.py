@@ -102,3 +102,12 @@ def stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataF
     if not is_complete(df.sparkSession, path):
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none when it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(folder)]

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pkgrisk import streaming as ST
+from pkgrisk.operators.keyed import KeyedTable
 from pkgrisk.operators.issues import issue_state_view, merge_issue_events
 
 UTC = dt.timezone.utc
@@ -101,19 +102,26 @@ def test_issue_stream_keeps_newest_state(spark, scratch):
     assert got == {10: ("pkg", "closed", 3), 11: ("pkg", None, 1), 12: ("pkg", "closed", 2)}
 
 
-def _merged(spark, splits):
-    target = seen = None
+def _merged(spark, path, splits):
     for part in splits:
-        df = spark.createDataFrame(part, ISSUE_SCHEMA)
-        target, seen = merge_issue_events(target, seen, df)
-    return sorted(tuple(r) for r in issue_state_view(target).collect())
+        states = merge_issue_events(path, spark.createDataFrame(part, ISSUE_SCHEMA))
+    stored = states.read(spark)
+    assert stored.count() == stored.select("issue_id").distinct().count()
+    return sorted(tuple(r) for r in issue_state_view(stored).collect())
 
 
-def test_merge_order_and_remerge_do_not_matter(spark):
-    one = _merged(spark, [ISSUE_EVENTS])
-    reversed_in_two = _merged(spark, [ISSUE_EVENTS[4:][::-1], ISSUE_EVENTS[:4][::-1]])
-    remerged = _merged(spark, [ISSUE_EVENTS, ISSUE_EVENTS])
+def test_merge_order_and_remerge_do_not_matter(spark, scratch):
+    one = _merged(spark, f"{scratch}/merge-one", [ISSUE_EVENTS])
+    reversed_in_two = _merged(spark, f"{scratch}/merge-two", [ISSUE_EVENTS[4:][::-1], ISSUE_EVENTS[:4][::-1]])
+    remerged = _merged(spark, f"{scratch}/merge-again", [ISSUE_EVENTS, ISSUE_EVENTS])
     assert one == reversed_in_two == remerged
+    # a merge that stopped after it had stored the ids of its events, but not their states
+    torn = merge_issue_events(f"{scratch}/merge-torn", spark.createDataFrame(ISSUE_EVENTS[:2], ISSUE_SCHEMA))
+    KeyedTable(f"{scratch}/merge-torn/seen", ["issue_id", "event_id"]).merge(
+        spark.createDataFrame([(11, 4), (12, 5)], "issue_id long, event_id long"), bucket_by=["issue_id"]
+    )
+    assert torn.version(spark) == 0
+    assert _merged(spark, f"{scratch}/merge-torn", [ISSUE_EVENTS[2:5], ISSUE_EVENTS]) == one
     states = {r[0]: (r[4], r[7]) for r in one}
     assert states == {10: ("closed", 3), 11: (None, 1), 12: ("closed", 2)}
 
