@@ -17,6 +17,7 @@ from ..operators import assess as A
 from ..operators import dependencies as D
 from ..operators import downloads as DL
 from ..operators import issues as I
+from ..operators import lookalikes as L
 from ..operators.history import scored_runs
 from ..sources import events as E
 from ..sources import index as X
@@ -175,13 +176,25 @@ def dependency_closure(spark: SparkSession, root: str) -> DataFrame:
     return D.dependency_closure(read_table(spark, root, "package_index"))
 
 
+def _name_scores(spark, root, run_date) -> DataFrame:
+    """``(package, pkg_score)`` at a run, from the row with the smallest id in any repository."""
+    runs = read_table(spark, root, "assessment_runs").where(F.col("run_date") == date_lit(run_date))
+    best = F.min(F.struct("assessment_id", "pkg_score"))["pkg_score"]
+    return scored_runs(runs).groupBy("package").agg(best.alias("pkg_score"))
+
+
 def inherited_risk(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Highest risk among each package and its transitive imports at a run."""
-    runs = read_table(spark, root, "assessment_runs").where(F.col("run_date") == date_lit(run_date))
-    per_name = scored_runs(runs).withColumn("package", clean_name("package"))
-    own = (
-        per_name.groupBy("package")
-        .agg(F.min(F.struct("assessment_id", "pkg_score")).alias("r"))
-        .select("package", F.col("r.pkg_score").alias("own_score"))
-    )
+    own = _name_scores(spark, root, run_date).withColumnRenamed("pkg_score", "own_score")
     return D.inherited_risk(read_table(spark, root, "package_index"), own)
+
+
+def private_dependency_inventory(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Every outside package that in-house ones need, with its distance and risk."""
+    private = read_table(spark, root, "repositories").where("kind = 'private'")
+    return D.dependency_inventory(read_table(spark, root, "package_index"), private, _name_scores(spark, root, run_date))
+
+
+def lookalike_packages(spark: SparkSession, root: str, factor: int = 100) -> DataFrame:
+    """Names one typing error away from names with ``factor`` times their downloads."""
+    return L.lookalike_packages(read_table(spark, root, "package_index"), read_table(spark, root, "downloads"), factor)

@@ -119,6 +119,13 @@ def compare_snapshots(
     return H.compare_snapshots(_runs(spark, root), old_run, new_run)
 
 
+def upgrade_changelog(
+    spark: SparkSession, root: str, old_run=DEFAULT_OLD_RUN, new_run=DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Release notes of the versions that each package upgraded through between two runs."""
+    return H.upgrade_changelog(_runs(spark, root), read_table(spark, root, "release_notes"), old_run, new_run)
+
+
 def find_edge_cases(
     spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, scheme: str = EDGE_CASE_SCHEME
 ) -> DataFrame:

@@ -3,8 +3,7 @@
 Per-package histories are windows partitioned by ``(repository, package)``,
 so a window holds one package's runs, never a whole snapshot. Per-run
 figures are grouped aggregations that combine map-side. The run calendar of
-a repository (one row per run) is tiny and joined by broadcast after a size
-check.
+a repository has one row per run.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from ..functions.columns import clean_name, date_lit, version_greater
 from ..functions.ranking import cumulative_counts
 from ..functions.scores import metric_scores, weighted_score
 from ..metrics import Metric, metrics_of
-from ..tables import METRICS
+from ..tables import METRICS, as_date, materialize
+
 PKG_KEY = ["repository", "package", "run_date"]
 
 
@@ -329,3 +329,36 @@ def compare_snapshots(assessed: DataFrame, old_run, new_run) -> DataFrame:
         version_greater("n_version", "o_version").alias("version_up"),
         version_greater("n_scorer_version", "o_scorer_version").alias("scorer_up"),
     )
+
+
+def upgrade_changelog(assessed: DataFrame, release_notes: DataFrame, old_run, new_run) -> DataFrame:
+    """Release notes of the versions between those that two runs saw of each upgraded package.
+
+    Output one row per upgraded package and fetched note with ``old_version < version <=
+    new_version``; a package without such notes has one row with null note columns.
+
+    The versions are compared on the notes' small columns only; the note texts are then
+    looked up by their unique id. So neither a package with very many notes nor its long
+    texts gather in one task.
+    """
+    runs = assessed.where(F.col("run_date").isin(as_date(old_run), as_date(new_run)))
+    rows = runs.groupBy("repository", clean_name("package").alias("package"), "run_date").agg(
+        F.min(F.struct("assessment_id", "version"))["version"].alias("version")
+    )
+
+    def version_at(run):
+        return F.max(F.when(F.col("run_date") == date_lit(run), F.col("version")))
+
+    versions = rows.groupBy("repository", "package").agg(
+        version_at(old_run).alias("old_version"), version_at(new_run).alias("new_version")
+    )
+    upgraded = materialize(versions.where(version_greater("new_version", "old_version")), "upgraded")
+
+    notes = release_notes.where(F.col("fetch_error").isNull())
+    places = notes.select("repository", clean_name("package").alias("package"), "note_id", F.col("version").alias("note_version"))
+    between = version_greater("note_version", "old_version") & ~version_greater("note_version", "new_version")
+    found = materialize(upgraded.join(places, ["repository", "package"]).where(between), "upgrade-notes")
+    with_text = found.join(notes.select("note_id", "body"), "note_id")
+    silent = upgraded.join(found.select("repository", "package").distinct(), ["repository", "package"], "left_anti")
+    columns = ["repository", "package", "old_version", "new_version", "note_id", "note_version", "body"]
+    return with_text.select(*columns).unionByName(silent, allowMissingColumns=True)
