@@ -185,7 +185,9 @@ def read_archives(index: DataFrame, *, payloads: bool = True) -> DataFrame:
     ``payload_digest`` of the full content, and ``payload`` (null for revisits, or without ``payloads``).
     A response's digest is computed from what was read.
     """
-    frames = index.groupBy("archive", "frame").agg(F.collect_list("offset").alias("offsets"))
+    # a fixed number of tasks: the index is small, but what it leads to is not
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = index.repartition(tasks, "archive", "frame").groupBy("archive", "frame").agg(F.collect_list("offset").alias("offsets"))
     return frames.mapInArrow(
         lambda b: _read(b, payloads),
         "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",

@@ -139,7 +139,9 @@ def merkle_proofs(records: DataFrame, order: list[str]) -> DataFrame:
     An empty table gives an empty result.
     """
     tree = F.coalesce(F.concat(F.lit("="), "collection"), F.lit("")).alias("tree")
-    leaves = positions(records.select("*", tree), ["tree"], [*order, "digest"])
+    # dealing records into ranges reads them twice, so their digests are computed before
+    records = materialize(records.select("*", tree), "records")
+    leaves = positions(records, ["tree"], [*order, "digest"])
     levels = tree_levels(leaves.withColumn("position", F.col("position") - 1))
 
     subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")

@@ -30,6 +30,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,20 +72,26 @@ def _describe_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         )
 
 
+def _sketches(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The minwise tokens of some documents, and their sketches as four integers each."""
+    tokens = np.frombuffer(b"".join(tokens.to_pylist()), np.uint32).reshape(-1, TOKENS)
+    halves = (tokens & 15).astype(np.uint8)
+    return tokens, (halves[:, ::2] << 4 | halves[:, 1::2]).view(np.int64)
+
+
 def _branch(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """One row for each document and child node, from rows (path, doc_id, tokens)."""
+    """One row for each document and child node, from rows (paths, doc_id, tokens) with the document's nodes."""
     drawn_below = np.uint64(int(2**64 / (similarity * TOKENS)))
     positions = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
     for batch in batches:
-        for part in (batch.slice(i, 4096) for i in range(0, batch.num_rows, 4096)):
-            path = part.column("path").to_numpy(zero_copy_only=False).view(np.uint64)
-            tokens = np.frombuffer(b"".join(part.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
-            halves = (tokens & 15).astype(np.uint8)
-            sketch = (halves[:, ::2] << 4 | halves[:, 1::2]).view(np.int64)
+        for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
+            path = part.column("paths").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            of = np.repeat(np.arange(part.num_rows), pc.list_value_length(part.column("paths")))
+            tokens, sketch = (x[of] for x in _sketches(part.column("tokens")))
             draw = mix(path[:, None] + positions)
             row, column = np.nonzero(draw < drawn_below)
             child = mix(draw[row, column] + mix(tokens[row, column] + np.uint64(1)))
-            doc_id = part.column("doc_id").to_numpy(zero_copy_only=False)
+            doc_id = part.column("doc_id").to_numpy(zero_copy_only=False)[of]
             bits = {f"s{i}": sketch[row, i] for i in range(4)}
             yield pa.record_batch({"path": child.view(np.int64), "doc_id": doc_id[row], **bits})
 
@@ -103,7 +110,7 @@ def _alike(one: str, other: str) -> Column:
 def _groups(sets: DataFrame, similarity: float, trees: int) -> DataFrame:
     """Members of the groups to compare: (path, doc_id, sketch, n, pivot, alike); pivot is the smallest of n ids."""
     roots = F.array(*[F.lit(i).cast("long") for i in range(trees)])
-    nodes = sets.select(F.explode(roots).alias("path"), "doc_id", "tokens")
+    nodes = sets.select(roots.alias("paths"), "doc_id", "tokens")
     done = []
     for level in range(LEVELS):
         nodes = nodes.mapInArrow(lambda b: _branch(b, similarity), "path long, doc_id long, s0 long, s1 long, s2 long, s3 long")
@@ -118,8 +125,9 @@ def _groups(sets: DataFrame, similarity: float, trees: int) -> DataFrame:
             done.append(members)
             break
         done.append(members.join(large, "path", "left_anti"))
-        nodes = members.join(large, "path", "left_semi").select("path", "doc_id").join(sets, "doc_id")
-        nodes = nodes.select("path", "doc_id", "tokens")
+        # a document is in at most a few dozen groups; its tokens are looked up once for all of them
+        nodes = members.join(large, "path", "left_semi").groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
+        nodes = nodes.join(sets, "doc_id").select("paths", "doc_id", "tokens")
     return reduce(DataFrame.union, done)
 
 
@@ -162,8 +170,9 @@ def _apart(named: DataFrame, reach: float) -> DataFrame:
     near = F.abs(F.col("x.distance") - F.col("y.distance")) <= reach + 1e-9
     parted = near & (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id"))
     first = F.array_min(F.array_intersect("x.paths", "y.paths")) == F.col("x.path")
-    small = named.where("not large")
-    small = small.join(small.groupBy("doc_id").agg(F.collect_set("path").alias("paths")), "doc_id")
+    small = named.where("not large").select("doc_id", "component", F.struct("path", "sketch", "distance").alias("group"))
+    small = small.groupBy("doc_id", "component").agg(F.collect_list("group").alias("groups"))
+    small = small.select("doc_id", "component", F.col("groups.path").alias("paths"), F.inline("groups"))
     return _pairs(small, small, parted & first)
 
 

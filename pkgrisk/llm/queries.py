@@ -20,7 +20,7 @@ from .manifest import fold_path, merkle_proofs, record_digest
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .nearest import nearest_neighbours
-from .packing import pack_pieces, token_pieces
+from .packing import pack_documents
 from .repeated_passages import repeated_passages
 from .scoring import score_texts
 from .url_rules import UrlRule, judge_urls, url_parts
@@ -57,9 +57,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in token sequences of 2048."""
-    pieces = token_pieces(read_table(spark, root, "documents"), token_ranks(), capacity=2048)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces, capacity=2048)
+    packed = pack_documents(read_table(spark, root, "documents"), token_ranks(), capacity=2048)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -158,7 +158,8 @@ def repeated_passages(docs: DataFrame, *, least_words: int = 50) -> DataFrame:
     )
     passages = materialize(passages, "passages")
     shared = passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = shared.where("first_id <> last_id")
+    # a written table, so that the join below can split a passage that very many documents hold
+    shared = materialize(shared.where("first_id <> last_id"), "shared-passages")
     found = passages.join(shared, "passage").groupBy("doc_id", (F.col("doc_id") == F.col("first_id")).alias("is_first"))
     found = found.agg(F.collect_list("start").alias("starts"))
     spans = found.mapInArrow(lambda b: _spans(b, least_words), "doc_id long, start long, length long, is_first boolean")

@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pytest
 
+from pkgrisk.llm import packing
 from pkgrisk.llm.languages import identify_languages, learn_languages
 from pkgrisk.llm.mixing import mix_sources
 from pkgrisk.llm.near_duplicates import near_duplicates
-from pkgrisk.llm.packing import best_fit, pack_pieces, token_pieces
+from pkgrisk.llm.packing import best_fit, pack_documents
 from pkgrisk.llm.queries import token_ranks
 from pkgrisk.llm.repeated_passages import remove_repeats, repeated_passages
 from pkgrisk.llm.scoring import score_texts
@@ -146,8 +147,9 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    odd = [*texts[:12], texts[-1], "Ünï 😀   x\n\n\n  y", "it's 12345"]
-    rows = pack_pieces(token_pieces(frame(spark, odd), token_ranks())).collect()
+    odd = [*texts[:12], texts[-1], "Ünï 😀   x\n\n\n  y", "it's 12345", "a <|endoftext|> b<|endoftext|>"]
+    odd += [" " * 2_000_000, "x\n" + "\n" * 900_000 + "  y"]
+    rows = pack_documents(frame(spark, odd), token_ranks()).collect()
     for i, text in enumerate(odd):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces])
@@ -161,6 +163,17 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, texts):
         assert at <= 2048
 
 
+def test_packing_fills_sequences_whatever_the_group_size(spark, monkeypatch):
+    docs = frame(spark, [" ".join(prose(seed, 40 + 60 * (seed % 9))) for seed in range(400)]).coalesce(1)
+    total = None
+    for group in (20_000, 100):
+        monkeypatch.setattr(packing, "GROUP_PIECES", group)
+        rows = pack_documents(docs.union(docs), token_ranks()).collect()
+        total = total or sum(r.length for r in rows)
+        assert len(rows) == len({(r.sequence_id, r.offset) for r in rows}) and sum(r.length for r in rows) == total
+        assert len({r.sequence_id for r in rows}) <= 1.03 * total / 2048 + 2 * 800 / group + 2
+
+
 def test_languages_of_held_out_texts(spark):
     # made-up languages: each has words of its own letters
     pick = random.Random(3)
@@ -191,5 +204,5 @@ def test_scores_match_counts_and_bytes_sum_to_one(spark, texts):
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("false")
     assert near_duplicates(none).count() == repeated_passages(none).count() == mix_sources(none, weights=[1]).count() == 0
-    assert pack_pieces(token_pieces(none, token_ranks())).count() == score_texts(none, none).count() == 0
+    assert pack_documents(none, token_ranks()).count() == score_texts(none, none).count() == 0
     assert identify_languages(none, learn_languages(none)).count() == 0
