@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pkgrisk.llm.languages import UNKNOWN, has_letter, identify_languages, learn_languages
 from pkgrisk.llm.mixing import mix_sources
 from pkgrisk.llm.near_duplicates import near_duplicates
-from pkgrisk.llm.packing import pack_pieces, token_pieces
+from pkgrisk.llm.packing import pack_documents
 from pkgrisk.llm.queries import SOURCE_WEIGHTS, token_ranks
 from pkgrisk.llm.repeated_passages import remove_repeats, repeated_passages
 from pkgrisk.tables import materialize, read_table
@@ -47,15 +47,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their weights."""
-    mixed = mix_sources(docs, weights=SOURCE_WEIGHTS, total=1.5, max_epochs=2.0).select("doc_id", "repeats")
-    times = F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int")))
-    return docs.join(mixed, "doc_id").select(*docs.columns, times.alias("_time")).select(*docs.columns)
+    """Repeat or leave out documents so that the sources have their weights; rows that share an id are repeated alike."""
+    mixed = mix_sources(docs, weights=SOURCE_WEIGHTS, total=1.5, max_epochs=2.0)
+    mixed = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").cast("int").alias("_repeats"))
+    times = F.explode(F.array_repeat(F.lit(0), F.col("_repeats"))).alias("_time")
+    found = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return found.select(*docs.columns, times).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all documents in token sequences of 2048; a row is a piece with its token ids and its place."""
-    return pack_pieces(token_pieces(docs, token_ranks(), capacity=2048), capacity=2048)
+    return pack_documents(docs, token_ranks(), capacity=2048)
 
 
 STAGES = [
