@@ -1,9 +1,10 @@
-"""Byte statistics in contexts of up to three preceding bytes, the ground of the text models.
+"""Statistics of bytes in their contexts, the ground of the text models.
 
-Tasks count how often every byte follows every three bytes. Counts of shorter
-contexts are sums of these. The most frequent contexts make up the model's tree; a
-context is never more frequent than its own suffix, so the tree always holds every
-suffix of a context that it holds.
+A gram is a byte with the bytes before it, packed into one integer with the byte last.
+Tasks count every gram of the text, and no context is left out however rare. Contexts
+that end in the same two bytes form a subtree, and the subtrees are dealt into groups,
+so one task never holds the tree. Readers of text keep the values of frequent
+grams; all others are looked up in a join.
 """
 
 from __future__ import annotations
@@ -13,91 +14,119 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .textarrays import text_bytes
+from .textarrays import per_text, text_bytes
 
-#: Bytes of context.
-ORDER = 3
+#: Groups of subtrees that are computed at a time.
+GROUPS = 256
+#: Values that every task may hold, 4 bytes each.
+HELD_VALUES = 4_000_000
 
 
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the three before it as one 32-bit number, and the offsets of each text's numbers.
+def grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the ``order`` bytes before it, and the offsets of each text's grams.
 
     A text begins after zero bytes and ends with one, which counts as its last byte.
     """
     data, at = text_bytes(texts)
     size = np.diff(at)
-    padded = np.zeros(len(data) + (ORDER + 1) * len(size) + 1, np.uint32)
+    padded = np.zeros(len(data) + (order + 1) * len(size) + order, np.uint8)
     text = np.repeat(np.arange(len(size)), size)
-    padded[np.arange(len(data)) + (ORDER + 1) * text + ORDER] = data
-    four = (padded[:-3] << np.uint32(24)) | (padded[1:-2] << np.uint32(16)) | (padded[2:-1] << np.uint32(8)) | padded[3:]
+    padded[np.arange(len(data)) + (order + 1) * text + order] = data
+    packed = np.zeros(len(padded) - order, np.int64)
+    for i in range(order + 1):
+        packed <<= 8
+        packed |= padded[i : i + len(packed)]
     first = at + np.arange(len(at))
     own = np.repeat(np.arange(len(size)), size + 1)
-    return four[np.arange(first[-1]) + ORDER * own], first
+    return packed[np.arange(first[-1]) + order * own], first
 
 
-class Contexts(NamedTuple):
-    """The contexts of a model: row 0 is the empty one, and parents come before their children."""
+def shorter(gram: np.ndarray, depth: int) -> np.ndarray:
+    """The grams with ``depth`` bytes of context only."""
+    return gram & ((1 << 8 * (depth + 1)) - 1)
 
-    depth: np.ndarray
-    parent: np.ndarray
-    #: The row of the longest known suffix of any three bytes, by the bytes' classes.
-    row_of: np.ndarray
-    #: Class of each byte; bytes that no context holds share class 0.
-    classes: np.ndarray
 
-    def rows(self, four: np.ndarray) -> np.ndarray:
-        """Row of each number's three leading bytes."""
-        n = np.int64(self.classes.max() + 1)
-        a, b, c = (self.classes[(four >> np.uint32(shift)) & np.uint32(255)] for shift in (24, 16, 8))
-        return self.row_of[(a * n + b) * n + c]
+def count_rows(part: int, keys: np.ndarray) -> pa.RecordBatch:
+    """Distinct ``keys`` with their number, as rows (part, gram, n)."""
+    found, n = np.unique(keys, return_counts=True)
+    return pa.record_batch({"part": np.full(len(found), part, np.int32), "gram": found, "n": n.astype(np.int64)})
+
+
+def last_bytes(counts: DataFrame) -> pa.Table:
+    """How often each byte follows each single byte in each part: at most 65,536 rows (part, gram, n) for a part."""
+    return counts.groupBy("part", F.col("gram").bitwiseAND(0xFFFF).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+
 
+def subtree() -> Column:
+    """The group that holds all contexts with the same last two bytes as ``gram``'s."""
+    return F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(GROUPS))
 
-def context_counts(counts: DataFrame, groups: int, most: int) -> tuple[Contexts, np.ndarray]:
-    """The ``most`` frequent contexts and how often each byte follows them in each group.
 
-    ``counts`` has rows (``part`` from 0 to ``groups`` - 1, ``gram``, ``n``). No more than ``most`` times 256 rows
-    for each group reach the driver. The result's counts have the shape (contexts, 256, groups).
+def look_up(asked: DataFrame, counts: DataFrame, evaluate: Callable[[np.ndarray, pa.Table], np.ndarray]) -> DataFrame:
+    """The model's values of distinct grams, seen in training or not, as rows (gram, value array).
+
+    ``evaluate`` gets grams and all counts of their subtrees, and returns a row of values for each gram.
     """
-    levels = [F.struct(F.lit(d).alias("depth"), F.lit((1 << (8 * d)) - 1).cast("long").alias("mask")) for d in range(ORDER + 1)]
-    every = counts.select("part", "gram", "n", F.explode(F.array(*levels)).alias("level"))
-    context = F.shiftright("gram", 8).bitwiseAND(F.col("level.mask"))
-    byte = F.col("gram").bitwiseAND(255)
-    every = every.select("part", "level.depth", context.alias("context"), byte.alias("byte"), "n")
-    every = every.groupBy("part", "depth", "context", "byte").agg(F.sum("n").alias("n"))
-    kept = every.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    kept = kept.orderBy(F.desc("total"), "depth", "context").limit(most).select("depth", "context")
-    found = every.join(F.broadcast(kept), ["depth", "context"]).toArrow()
-
-    columns = {name: found.column(name).to_numpy() for name in ("part", "depth", "context", "byte", "n")}
-    key = (columns["depth"].astype(np.int64) << 32) | columns["context"]
-    keys, row = np.unique(np.append(key, 0), return_inverse=True)
-    table = np.zeros((len(keys), 256, groups), np.float32)
-    table[row[:-1], columns["byte"], columns["part"]] = columns["n"]
-
-    depth, bytes_of = (keys >> 32).astype(np.int64), keys & 0xFFFFFFFF
-    shorter = np.maximum(depth - 1, 0)
-    parent = np.searchsorted(keys, (shorter << 32) | (bytes_of & ((1 << (8 * shorter)) - 1)))
-    held = np.unique(np.concatenate([(bytes_of[depth > d] >> (8 * d)) & 255 for d in range(ORDER)]))
-    classes = np.zeros(256, np.int64)
-    classes[held] = np.arange(1, len(held) + 1)
-    row_of = np.zeros((len(held) + 1,) * ORDER, np.int32)
-    third, second, last = (classes[(bytes_of >> shift) & 255] for shift in (16, 8, 0))
-    for r in np.flatnonzero(depth == 1):
-        row_of[:, :, last[r]] = r
-    for r in np.flatnonzero(depth == 2):
-        row_of[:, second[r], last[r]] = r
-    full = depth == 3
-    row_of[third[full], second[full], last[full]] = np.flatnonzero(full)
-    return Contexts(depth, parent, row_of.ravel(), classes), table
-
-
-def count_rows(part: np.ndarray | int, keys: np.ndarray) -> pa.RecordBatch:
-    """Distinct ``keys`` with their number, as rows (part, gram, n)."""
-    found, n = np.unique(keys, return_counts=True)
-    return pa.record_batch({"part": np.full(len(found), part, np.int32), "gram": found.astype(np.int64), "n": n.astype(np.int64)})
+
+    def answer(one: pa.Table, other: pa.Table) -> pa.Table:
+        gram = one.column("gram").to_numpy()
+        value = evaluate(gram, other) if len(gram) else np.zeros((0, 1))
+        at = np.arange(len(gram) + 1, dtype=np.int32) * value.shape[1]
+        return pa.table({"gram": gram, "value": pa.ListArray.from_arrays(at, value.astype(np.float32).ravel())})
+
+    return asked.groupBy(subtree()).cogroup(counts.groupBy(subtree())).applyInArrow(answer, "gram long, value array<float>")
+
+
+def frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows (gram, n) whose count exceeds that of all but ``most`` rows at least."""
+    by_count = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(most).toArrow()
+    within = np.cumsum(by_count.column("rows").to_numpy()) <= most
+    least = int(by_count.column("n").to_numpy()[within].min()) if within.any() else 2**62
+    return counts.where(F.col("n") >= least)
+
+
+class Held(NamedTuple):
+    """Values of some keys, for use in tasks."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def of(keys: np.ndarray, values: np.ndarray) -> Held:
+        """Sort the keys; one more that no text has keeps the table from being empty."""
+        keys = np.append(keys, np.iinfo(np.int64).min)
+        order = np.argsort(keys)
+        return Held(keys[order], np.vstack([values, np.zeros((1, values.shape[1]))]).astype(np.float32)[order])
+
+    @staticmethod
+    def collect(found: DataFrame, width: int) -> Held:
+        """Bring the rows of ``look_up`` to the driver."""
+        table = found.toArrow().combine_chunks()
+        values = table.column("value").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return Held.of(table.column("gram").to_numpy(), values.reshape(-1, width))
+
+    def sums(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Sum of the values of each text's keys, and the keys of each text that are not held."""
+        distinct, index = np.unique(keys, return_inverse=True)
+        place = np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)
+        known = self.keys[place] == distinct
+        total = np.zeros((len(at) - 1, self.values.shape[1]))
+        for i in range(total.shape[1]):
+            value = np.where(known, self.values[place, i], 0).astype(np.float64)
+            total[:, i] = per_text(np.add, value[index], at)
+        other = ~known[index]
+        first = np.concatenate([[0], np.cumsum(other)])[at]
+        return total, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(keys[other]))
+
+
+def joined_sums(texts: DataFrame, column: str, values: DataFrame, width: int) -> DataFrame:
+    """Per ``row``, the element-wise sum of the values (gram, value array) of the keys in an array column, named like it."""
+    asked = texts.select("row", F.explode(column).alias("gram"))
+    total = F.array(*[F.sum(F.col("value")[i].cast("double")) for i in range(width)])
+    return asked.join(values, "gram").groupBy("row").agg(total.alias(column))
 
 
 def shared(spark, value) -> Callable:

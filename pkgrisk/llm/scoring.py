@@ -1,6 +1,6 @@
 """Scoring texts by context-tree weighting, beside a word model as the base.
 
-Bytes are coded as eight binary decisions. For every context of up to three bytes and
+Bytes are coded as eight binary decisions. For every context of up to five bytes and
 every decision there is a Krichevsky-Trofimov estimate of what follows. Weighting
 mixes the estimates of all context lengths by how well each would have coded the
 training text, so no length has to be chosen. The statistics are frozen after training.
@@ -9,6 +9,7 @@ training text, so no length has to be chosen. The statistics are frozen after tr
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import materialize
-from .contexts import Contexts, context_counts, count_rows, grams, shared
-from .textarrays import chunks, per_text, words
+from .contexts import HELD_VALUES, Held, count_rows, frequent, grams, joined_sums, last_bytes, look_up, shared, shorter, subtree
+from .textarrays import chunks, words
 
-#: Contexts of the weighted tree.
-MOST_CONTEXTS = 12_000
+#: Bytes of the longest context.
+ORDER = 5
 #: Words whose counts every task holds; all others meet their counts in a join.
 FREQUENT_WORDS = 200_000
 #: Text bytes that are counted at a time.
@@ -31,7 +32,7 @@ WORD, BYTE = 1, 0
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text", COUNTED_BYTES):
-        yield count_rows(BYTE, grams(batch.column("text"))[0])
+        yield count_rows(BYTE, grams(batch.column("text"), ORDER)[0])
         yield count_rows(WORD, words(batch.column("text"))[0].view(np.int64))
 
 
@@ -49,50 +50,83 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def weighted_log_probabilities(contexts: Contexts, counts: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte after each context; ``counts`` has the shape (contexts, 256)."""
-    out = np.zeros((len(counts), 1))
-    deepest = contexts.depth.max()
+class Decisions(NamedTuple):
+    """Binary decisions in the contexts of one length: a key is the context and the bits decided before, after a leading one."""
+
+    keys: np.ndarray
+    #: Estimated probability of a one.
+    chance: np.ndarray
+    #: Weight of this estimate against those of longer contexts.
+    share: np.ndarray
+    #: Log probability of what followed, mixed over this context and all longer ones.
+    whole: np.ndarray
+
+
+def _decision(gram: np.ndarray, bit: int, depth: int) -> np.ndarray:
+    return (shorter(gram, depth) & ~255) | ((gram & 255 | 256) >> (8 - bit))
+
+
+def _decisions(gram: np.ndarray, n: np.ndarray, bit: int, depth: int, longer: tuple[np.ndarray, np.ndarray] | None) -> Decisions:
+    """Weigh the decisions on one bit in contexts of ``depth`` bytes, given keys and log probabilities of longer contexts."""
+    keys, at = np.unique(_decision(gram, bit, depth), return_inverse=True)
+    one = (gram >> (7 - bit)) & 1
+    zeros, ones = np.bincount(at, n * (1 - one), len(keys)), np.bincount(at, n * one, len(keys))
+    own = whole = _estimate(zeros, ones)
+    share = np.ones(len(keys))
+    if longer:
+        below = np.bincount(np.searchsorted(keys, shorter(longer[0], depth)), longer[1], len(keys))
+        whole = np.logaddexp(own, below) - np.log(2)
+        share = np.exp(own - np.log(2) - whole)
+    return Decisions(keys, (ones + 0.5) / (zeros + ones + 1), share, whole)
+
+
+def _levels(gram: np.ndarray, n: np.ndarray, bit: int) -> list[Decisions]:
+    """The decisions on one bit in contexts of ``ORDER`` down to two bytes, which lie in one subtree."""
+    levels: list[Decisions] = []
+    for depth in range(ORDER, 1, -1):
+        levels.append(_decisions(gram, n, bit, depth, (levels[-1].keys, levels[-1].whole) if levels else None))
+    return levels
+
+
+def _subtree_weights(counts: pa.Table) -> pa.Table:
+    """Log probabilities of the contexts of two bytes, summed for each decision after one byte."""
+    gram, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
+    tops = [_levels(gram, n, bit)[-1] for bit in range(8)]
+    keys, at = np.unique(shorter(np.concatenate([top.keys for top in tops]), 1), return_inverse=True)
+    return pa.table({"decision": keys, "whole": np.bincount(at, np.concatenate([top.whole for top in tops]), len(keys))})
+
+
+def short_contexts(counts: DataFrame) -> list[list[Decisions]]:
+    """For each bit the decisions in contexts of one byte and of none; at most 65,536 rows reach the driver, twice."""
+    longer = counts.groupBy(subtree()).applyInArrow(_subtree_weights, "decision long, whole double")
+    longer = longer.groupBy("decision").agg(F.sum("whole").alias("whole")).orderBy("decision").toArrow()
+    decision, whole = longer.column("decision").to_numpy(), longer.column("whole").to_numpy()
+    pairs = last_bytes(counts)
+    gram, n = pairs.column("gram").to_numpy(), pairs.column("n").to_numpy()
+    out = []
     for bit in range(8):
-        split = counts.reshape(len(counts), 1 << bit, 2, -1).sum(3)
-        zeros, ones = split[:, :, 0], split[:, :, 1]
-        own = _estimate(zeros, ones)
-        # what longer contexts would have paid: the known ones each for itself, all others together
-        longer, rest = np.zeros_like(own), split.copy()
-        whole = own.copy()
-        for depth in range(deepest, 0, -1):
-            now = contexts.depth == depth
-            if depth < deepest:
-                whole[now] = np.logaddexp(own[now], longer[now] + _estimate(*np.moveaxis(rest[now], 2, 0))) - np.log(2)
-            np.add.at(longer, contexts.parent[now], whole[now])
-            np.subtract.at(rest, contexts.parent[now], split[now])
-        if deepest:
-            whole[:1] = np.logaddexp(own[:1], longer[:1] + _estimate(*np.moveaxis(rest[:1], 2, 0))) - np.log(2)
-        share = np.where((contexts.depth == deepest)[:, None], 1.0, np.exp(own - np.log(2) - whole))
-        chance = (ones + 0.5) / (zeros + ones + 1)
-        mixed, left, final = share * chance, 1 - share, chance.copy()
-        for depth in range(deepest + 1):
-            now = contexts.depth == depth
-            if depth:
-                above = contexts.parent[now]
-                mixed[now] = mixed[above] + left[above] * mixed[now]
-                left[now] *= left[above]
-            final[now] = mixed[now] + left[now] * chance[now]
-            if depth:
-                final[now] = np.where(zeros[now] + ones[now] > 0, final[now], final[above])
-        out = np.stack([out + np.log10(1 - final), out + np.log10(final)], axis=2).reshape(len(counts), -1)
-    return out.astype(np.float32)
-
-
-def _frequent(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The least count of a frequent word, and the frequent words' sorted hashes with their counts."""
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(FREQUENT_WORDS).toArrow()
-    within = np.cumsum(by_count.column("words").to_numpy()) <= FREQUENT_WORDS
-    least = int(by_count.column("n").to_numpy()[within].min()) if within.any() else 2**62
-    found = counts.where(F.col("n") >= least).select("gram", "n").toArrow()
-    hashes = found.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return least, hashes[order], found.column("n").to_numpy()[order]
+        now = (decision & 255) >> bit == 1
+        one = _decisions(gram, n, bit, 1, (decision[now], whole[now]))
+        out.append([one, _decisions(gram, n, bit, 0, (one.keys, one.whole))])
+    return out
+
+
+def log_probabilities(asked: np.ndarray, counts: pa.Table, short: list[list[Decisions]]) -> np.ndarray:
+    """Log10 probability of the last byte of each gram after the bytes before it, given all counts of its subtree."""
+    gram, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
+    out = np.zeros(len(asked))
+    for bit in range(8):
+        chance, seen = np.full(len(asked), 0.5), np.zeros(len(asked), bool)
+        for depth, level in zip(range(ORDER, -1, -1), _levels(gram, n, bit) + short[bit]):
+            if not len(level.keys):
+                continue
+            key = _decision(asked, bit, depth)
+            place = np.minimum(np.searchsorted(level.keys, key), len(level.keys) - 1)
+            hit, own, share = level.keys[place] == key, level.chance[place], level.share[place]
+            chance = np.where(hit, share * own + (1 - share) * np.where(seen, chance, own), chance)
+            seen |= hit
+        out += np.log10(np.where((asked >> (7 - bit)) & 1, chance, 1 - chance))
+    return out[:, None]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -100,60 +134,76 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Reads doc_id and text; null is an empty text. Returns for each row ``doc_id``, ``n_tokens`` (words and one
     end), ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (words in lower case, each
-    with its count plus one over all tokens plus the vocabulary plus one), ``score`` (context-tree weighting)
-    and ``bits_per_byte`` of that code, which includes the text's end. All training text is
-    counted. Without training text every byte has the same probability.
+    with its count plus one over all tokens plus the vocabulary plus one), ``score`` (context-tree weighting
+    of the text as it stands) and ``bits_per_byte`` of that code, which includes the text's end. All
+    training text is counted, and every context and word seen in it takes part, however many there are. Without
+    training text every byte has the same probability. Repeated rows are scored each for itself, an
+    empty table gives no rows, and texts of any length are read whole. Other columns are ignored.
     """
     spark = docs.sparkSession
     training = training.select("text")
     counts = training.mapInArrow(_count, "part int, gram long, n long").groupBy("part", "gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "counts")
-    of_words = counts.where(F.col("part") == WORD)
+    of_words, of_bytes = counts.where(F.col("part") == WORD), counts.where(F.col("part") == BYTE)
     ends = training.count()
     totals = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, vocabulary = totals[0] + ends, totals[1] + (ends > 0)
-    least, hashes, known = _frequent(of_words)
-    contexts, table = context_counts(counts.where(F.col("part") == BYTE), 1, MOST_CONTEXTS)
-    held = shared(spark, (contexts, weighted_log_probabilities(contexts, table[:, :, 0].astype(np.float64)), hashes, known))
+
+    # a word's values: the logarithm that its count adds to the base, and that it is known
+    word_values = F.array(F.log10(F.col("n") + 1), F.lit(1.0)).alias("value")
+    short = shared(spark, short_contexts(of_bytes))
+
+    def evaluate(asked: np.ndarray, counts: pa.Table) -> np.ndarray:
+        return log_probabilities(asked, counts, short())
+
+    held = shared(
+        spark,
+        (
+            Held.collect(look_up(frequent(of_bytes, HELD_VALUES).select("gram"), of_bytes, evaluate), 1),
+            Held.collect(frequent(of_words, FREQUENT_WORDS).select("gram", word_values), 2),
+        ),
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, log10, hashes, known = held()
-        flat = log10.ravel()
+        held_grams, held_words = held()
         for batch in chunks(batches, "text"):
-            four, at = grams(batch.column("text"))
-            model = flat[contexts.rows(four) * np.int64(256) + (four & np.uint32(255))].astype(np.float64)
+            gram, at = grams(batch.column("text"), ORDER)
             word, first = words(batch.column("text"))[:2]
-            distinct, index = np.unique(word, return_inverse=True)
-            place = np.minimum(np.searchsorted(hashes, distinct), max(len(hashes) - 1, 0))
-            frequent = hashes[place] == distinct if len(hashes) else np.zeros(len(distinct), bool)
-            count = np.where(frequent, known[place], 0) if len(hashes) else np.zeros(len(distinct), np.int64)
-            frequent, count = frequent[index], count[index]
-            rare = np.concatenate([[0], np.cumsum(~frequent)])[first]
+            model, rare_grams = held_grams.sums(gram, at)
+            base, rare_words = held_words.sums(word.view(np.int64), first)
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "n_tokens": np.diff(first) + 1,
-                    "n_frequent": per_text(np.add, frequent.astype(np.int64), first),
-                    "frequent": per_text(np.add, np.log10(count + 1.0), first),
-                    "score": per_text(np.add, model, at),
                     "n_bytes": np.diff(at),
-                    "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(word[~frequent].view(np.int64))),
+                    "model": model[:, 0],
+                    "base": base[:, 0],
+                    "known": base[:, 1],
+                    "rare_grams": rare_grams,
+                    "rare_words": rare_words,
                 }
             )
 
     scored = docs.select("doc_id", "text").mapInArrow(
         score,
-        "doc_id long, n_tokens long, n_frequent long, frequent double, score double, n_bytes long, rare array<long>",
+        "doc_id long, n_tokens long, n_bytes long, model double, base double, known double, rare_grams array<long>, rare_words array<long>",
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("gram")).join(of_words.where(F.col("n") < least), "gram")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
+    asked = scored.select(F.explode("rare_grams").alias("gram")).distinct()
+    of_grams = joined_sums(scored, "rare_grams", materialize(look_up(asked, of_bytes, evaluate), "rare-grams"), 1)
+    of_rare_words = joined_sums(scored, "rare_words", of_words.select("gram", word_values), 2)
+    found = scored.drop("rare_grams", "rare_words").join(of_grams, "row", "left").join(of_rare_words, "row", "left")
+
+    def rare(column: str, i: int):
+        return F.coalesce(F.col(column)[i], F.lit(0.0))
+
     log_size = float(np.log10(tokens + vocabulary + 1))
-    base = F.col("frequent") + F.coalesce("rare_score", F.lit(0.0)) + float(np.log10(ends + 1)) - F.col("n_tokens") * log_size
-    return scored.drop("rare").join(rare, "row", "left").select(
+    base = F.col("base") + rare("rare_words", 0) + float(np.log10(ends + 1)) - F.col("n_tokens") * log_size
+    found = found.withColumn("score", F.col("model") + rare("rare_grams", 0))
+    return found.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (F.col("known") + rare("rare_words", 1) + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         "score",
