@@ -9,7 +9,7 @@ grams; all others are looked up in a join.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,11 @@ from .textarrays import per_text, text_bytes
 #: Groups of subtrees that are computed at a time.
 GROUPS = 256
 #: Values that every task may hold, 4 bytes each.
-HELD_VALUES = 4_000_000
+HELD_VALUES = 2_000_000
+#: Distinct keys that a task counts before it passes them on.
+COUNTED_KEYS = 1_000_000
+#: Marks free slots; no gram has this value, and a word's hash with a chance of 2^-64.
+FREE = np.iinfo(np.int64).min
 
 
 def grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,17 +35,20 @@ def grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     A text begins after zero bytes and ends with one, which counts as its last byte.
     """
     data, at = text_bytes(texts)
-    size = np.diff(at)
-    padded = np.zeros(len(data) + (order + 1) * len(size) + order, np.uint8)
-    text = np.repeat(np.arange(len(size)), size)
-    padded[np.arange(len(data)) + (order + 1) * text + order] = data
-    packed = np.zeros(len(padded) - order, np.int64)
-    for i in range(order + 1):
-        packed <<= 8
-        packed |= padded[i : i + len(packed)]
     first = at + np.arange(len(at))
-    own = np.repeat(np.arange(len(size)), size + 1)
-    return packed[np.arange(first[-1]) + order * own], first
+    # each text lies after as many zeros as a context has bytes, and before one zero of its own
+    begins = (at + (order + 1) * np.arange(len(at)))[:-1]
+    own = np.ones(len(data) + (order + 1) * len(begins), bool)
+    for i in range(order):
+        own[begins + i] = False
+    is_text = own.copy()
+    is_text[begins + np.diff(at) + order] = False
+    padded = np.zeros(len(own), np.uint8)
+    padded[is_text] = data
+    packed = padded.astype(np.int64)
+    for i in range(1, order + 1):
+        packed[i:] |= padded[:-i].astype(np.int64) << (8 * i)
+    return packed[own], first
 
 
 def shorter(gram: np.ndarray, depth: int) -> np.ndarray:
@@ -49,10 +56,24 @@ def shorter(gram: np.ndarray, depth: int) -> np.ndarray:
     return gram & ((1 << 8 * (depth + 1)) - 1)
 
 
-def count_rows(part: int, keys: np.ndarray) -> pa.RecordBatch:
-    """Distinct ``keys`` with their number, as rows (part, gram, n)."""
-    found, n = np.unique(keys, return_counts=True)
-    return pa.record_batch({"part": np.full(len(found), part, np.int32), "gram": found, "n": n.astype(np.int64)})
+def count_rows(keys: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Distinct keys of each part with their number, as rows (part, gram, n); counts are merged while a task can hold them."""
+    merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def rows(part: int) -> pa.RecordBatch:
+        found, n = merged.pop(part)
+        return pa.record_batch({"part": np.full(len(found), part, np.int32), "gram": found, "n": n})
+
+    for part, some in keys:
+        found, n = np.unique(some, return_counts=True)
+        if part in merged:
+            both = np.concatenate([merged[part][0], found])
+            found, at = np.unique(both, return_inverse=True)
+            n = np.bincount(at, np.concatenate([merged[part][1], n]), len(found)).astype(np.int64)
+        merged[part] = found, n
+        if sum(len(held) for held, _ in merged.values()) > COUNTED_KEYS:
+            yield from [rows(each) for each in list(merged)]
+    yield from [rows(each) for each in list(merged)]
 
 
 def last_bytes(counts: DataFrame) -> pa.Table:
@@ -89,35 +110,45 @@ def frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 class Held(NamedTuple):
-    """Values of some keys, for use in tasks."""
+    """Values of some keys for use in tasks: a hash table in arrays, at most half full, whose free slots hold ``FREE``."""
 
     keys: np.ndarray
     values: np.ndarray
 
-    @staticmethod
-    def of(keys: np.ndarray, values: np.ndarray) -> Held:
-        """Sort the keys; one more that no text has keeps the table from being empty."""
-        keys = np.append(keys, np.iinfo(np.int64).min)
-        order = np.argsort(keys)
-        return Held(keys[order], np.vstack([values, np.zeros((1, values.shape[1]))]).astype(np.float32)[order])
-
     @staticmethod
     def collect(found: DataFrame, width: int) -> Held:
-        """Bring the rows of ``look_up`` to the driver."""
+        """Bring distinct rows (gram, value array) to the driver."""
         table = found.toArrow().combine_chunks()
-        values = table.column("value").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return Held.of(table.column("gram").to_numpy(), values.reshape(-1, width))
+        keys = table.column("gram").to_numpy()
+        values = table.column("value").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        size = 1 << (2 * len(keys) + 1).bit_length()
+        held = Held(np.full(size, FREE), np.zeros((size, width), np.float32))
+        left, slot = np.arange(len(keys)), held._slots(keys)
+        while len(left):
+            free = held.keys[slot] == FREE
+            held.keys[slot[free]] = keys[left[free]]  # of several keys for one slot the last one gets it
+            placed = held.keys[slot] == keys[left]
+            held.values[slot[placed]] = values[left[placed]]
+            left, slot = left[~placed], (slot[~placed] + 1) % size
+        return held
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        scrambled = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (scrambled >> np.uint64(65 - len(self.keys).bit_length())).astype(np.int64)
 
     def sums(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
         """Sum of the values of each text's keys, and the keys of each text that are not held."""
-        distinct, index = np.unique(keys, return_inverse=True)
-        place = np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)
-        known = self.keys[place] == distinct
+        slot = self._slots(keys)
+        found = self.keys[slot]
+        left = np.flatnonzero((found != keys) & (found != FREE))
+        while len(left):
+            slot[left] = (slot[left] + 1) % len(self.keys)
+            found[left] = self.keys[slot[left]]
+            left = left[(found[left] != keys[left]) & (found[left] != FREE)]
         total = np.zeros((len(at) - 1, self.values.shape[1]))
-        for i in range(total.shape[1]):
-            value = np.where(known, self.values[place, i], 0).astype(np.float64)
-            total[:, i] = per_text(np.add, value[index], at)
-        other = ~known[index]
+        for i in range(total.shape[1]):  # the values of free slots are zero
+            total[:, i] = per_text(np.add, self.values[slot, i].astype(np.float64), at)
+        other = found == FREE
         first = np.concatenate([[0], np.cumsum(other)])[at]
         return total, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(keys[other]))
 

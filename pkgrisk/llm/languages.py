@@ -22,19 +22,20 @@ from .textarrays import chunks
 
 #: Bytes of the longest context.
 ORDER = 3
-#: Text bytes whose contexts are counted at a time.
-COUNTED_BYTES = 4 << 20
 UNKNOWN = "und"
 #: Where a key holds the language's number, above its gram.
 _PART = 8 * (ORDER + 1)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text", COUNTED_BYTES):
-        gram, at = grams(batch.column("text"), ORDER)
-        part = np.repeat(batch.column("part").to_numpy(zero_copy_only=False), np.diff(at))
-        for each in np.unique(part):
-            yield count_rows(each, gram[part == each])
+    def keys() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in chunks(batches, "text"):
+            gram, at = grams(batch.column("text"), ORDER)
+            part = np.repeat(batch.column("part").to_numpy(zero_copy_only=False), np.diff(at))
+            for each in np.unique(part):
+                yield each, gram[part == each]
+
+    return count_rows(keys())
 
 
 class Shares(NamedTuple):

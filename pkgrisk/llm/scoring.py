@@ -24,16 +24,17 @@ from .textarrays import chunks, words
 ORDER = 5
 #: Words whose counts every task holds; all others meet their counts in a join.
 FREQUENT_WORDS = 200_000
-#: Text bytes that are counted at a time.
-COUNTED_BYTES = 4 << 20
 #: Marks counts of words among counts of bytes.
 WORD, BYTE = 1, 0
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text", COUNTED_BYTES):
-        yield count_rows(BYTE, grams(batch.column("text"), ORDER)[0])
-        yield count_rows(WORD, words(batch.column("text"))[0].view(np.int64))
+    def keys() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in chunks(batches, "text"):
+            yield BYTE, grams(batch.column("text"), ORDER)[0]
+            yield WORD, words(batch.column("text"))[0].view(np.int64)
+
+    return count_rows(keys())
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -45,9 +46,21 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - np.log(steps)
 
 
+#: Logarithms of the gamma function at i + 0.5 and i + 1, for the small counts that most contexts have.
+_HALVES, _WHOLES = (_log_gamma(np.arange(1 << 14) + offset) for offset in (0.5, 1.0))
+
+
+def _log_gamma_above(count: np.ndarray, table: np.ndarray, offset: float) -> np.ndarray:
+    out = table[np.minimum(count, len(table) - 1).astype(np.int64)]
+    large = count >= len(table)
+    out[large] = _log_gamma(count[large] + offset)
+    return out
+
+
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    either = _log_gamma_above(zeros, _HALVES, 0.5) + _log_gamma_above(ones, _HALVES, 0.5)
+    return either - _log_gamma_above(zeros + ones, _WHOLES, 1.0) - np.log(np.pi)
 
 
 class Decisions(NamedTuple):
@@ -66,32 +79,39 @@ def _decision(gram: np.ndarray, bit: int, depth: int) -> np.ndarray:
     return (shorter(gram, depth) & ~255) | ((gram & 255 | 256) >> (8 - bit))
 
 
-def _decisions(gram: np.ndarray, n: np.ndarray, bit: int, depth: int, longer: tuple[np.ndarray, np.ndarray] | None) -> Decisions:
-    """Weigh the decisions on one bit in contexts of ``depth`` bytes, given keys and log probabilities of longer contexts."""
-    keys, at = np.unique(_decision(gram, bit, depth), return_inverse=True)
-    one = (gram >> (7 - bit)) & 1
-    zeros, ones = np.bincount(at, n * (1 - one), len(keys)), np.bincount(at, n * one, len(keys))
-    own = whole = _estimate(zeros, ones)
-    share = np.ones(len(keys))
-    if longer:
-        below = np.bincount(np.searchsorted(keys, shorter(longer[0], depth)), longer[1], len(keys))
-        whole = np.logaddexp(own, below) - np.log(2)
-        share = np.exp(own - np.log(2) - whole)
-    return Decisions(keys, (ones + 0.5) / (zeros + ones + 1), share, whole)
-
-
-def _levels(gram: np.ndarray, n: np.ndarray, bit: int) -> list[Decisions]:
-    """The decisions on one bit in contexts of ``ORDER`` down to two bytes, which lie in one subtree."""
-    levels: list[Decisions] = []
-    for depth in range(ORDER, 1, -1):
-        levels.append(_decisions(gram, n, bit, depth, (levels[-1].keys, levels[-1].whole) if levels else None))
+def _counts_by_depth(counts: pa.Table, depths: range) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Each depth, longest first, with its distinct grams in order and their counts."""
+    gram, n, out = counts.column("gram").to_numpy(), counts.column("n").to_numpy(), []
+    for depth in depths:
+        gram, at = np.unique(shorter(gram, depth), return_inverse=True)
+        n = np.bincount(at, n, len(gram))
+        out.append((depth, gram, n))
+    return out
+
+
+def _levels(by_depth: list[tuple[int, np.ndarray, np.ndarray]], bit: int, longer: tuple[np.ndarray, np.ndarray] | None = None) -> list[Decisions]:
+    """Weigh the decisions on one bit in contexts of each depth; ``longer`` has keys and log probabilities of those one byte longer."""
+    levels = []
+    for depth, gram, n in by_depth:
+        decision, one = _decision(gram, bit, depth), (gram >> (7 - bit)) & 1
+        first = np.flatnonzero(np.diff(decision, prepend=-1))
+        keys = decision[first]
+        zeros, ones = (np.add.reduceat(n * taken, first) if len(n) else n for taken in (1 - one, one))
+        own = whole = _estimate(zeros, ones)
+        share = np.ones(len(keys))
+        if longer:
+            below = np.bincount(np.searchsorted(keys, shorter(longer[0], depth)), longer[1], len(keys))
+            whole = np.logaddexp(own, below) - np.log(2)
+            share = np.exp(own - np.log(2) - whole)
+        levels.append(Decisions(keys, (ones + 0.5) / (zeros + ones + 1), share, whole))
+        longer = keys, whole
     return levels
 
 
 def _subtree_weights(counts: pa.Table) -> pa.Table:
     """Log probabilities of the contexts of two bytes, summed for each decision after one byte."""
-    gram, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
-    tops = [_levels(gram, n, bit)[-1] for bit in range(8)]
+    by_depth = _counts_by_depth(counts, range(ORDER, 1, -1))
+    tops = [_levels(by_depth, bit)[-1] for bit in range(8)]
     keys, at = np.unique(shorter(np.concatenate([top.keys for top in tops]), 1), return_inverse=True)
     return pa.table({"decision": keys, "whole": np.bincount(at, np.concatenate([top.whole for top in tops]), len(keys))})
 
@@ -101,23 +121,21 @@ def short_contexts(counts: DataFrame) -> list[list[Decisions]]:
     longer = counts.groupBy(subtree()).applyInArrow(_subtree_weights, "decision long, whole double")
     longer = longer.groupBy("decision").agg(F.sum("whole").alias("whole")).orderBy("decision").toArrow()
     decision, whole = longer.column("decision").to_numpy(), longer.column("whole").to_numpy()
-    pairs = last_bytes(counts)
-    gram, n = pairs.column("gram").to_numpy(), pairs.column("n").to_numpy()
-    out = []
+    by_depth, out = _counts_by_depth(last_bytes(counts), range(1, -1, -1)), []
     for bit in range(8):
         now = (decision & 255) >> bit == 1
-        one = _decisions(gram, n, bit, 1, (decision[now], whole[now]))
-        out.append([one, _decisions(gram, n, bit, 0, (one.keys, one.whole))])
+        out.append(_levels(by_depth, bit, (decision[now], whole[now])))
     return out
 
 
 def log_probabilities(asked: np.ndarray, counts: pa.Table, short: list[list[Decisions]]) -> np.ndarray:
     """Log10 probability of the last byte of each gram after the bytes before it, given all counts of its subtree."""
-    gram, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
-    out = np.zeros(len(asked))
+    by_depth = _counts_by_depth(counts, range(ORDER, 1, -1))
+    order = np.argsort(asked)
+    asked, out = asked[order], np.zeros(len(asked))
     for bit in range(8):
         chance, seen = np.full(len(asked), 0.5), np.zeros(len(asked), bool)
-        for depth, level in zip(range(ORDER, -1, -1), _levels(gram, n, bit) + short[bit]):
+        for depth, level in zip(range(ORDER, -1, -1), _levels(by_depth, bit) + short[bit]):
             if not len(level.keys):
                 continue
             key = _decision(asked, bit, depth)
@@ -126,7 +144,9 @@ def log_probabilities(asked: np.ndarray, counts: pa.Table, short: list[list[Deci
             chance = np.where(hit, share * own + (1 - share) * np.where(seen, chance, own), chance)
             seen |= hit
         out += np.log10(np.where((asked >> (7 - bit)) & 1, chance, 1 - chance))
-    return out[:, None]
+    found = np.empty((len(asked), 1))
+    found[order, 0] = out
+    return found
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
