@@ -110,8 +110,14 @@ def learn_router(points: np.ndarray, k: int, recall: float) -> Router:
     return Router(weights, int(np.searchsorted(share, recall)) + 1)
 
 
+def _once(vectors: pa.Table, name: str) -> pa.Table:
+    """One row for each id."""
+    return vectors.take(np.unique(vectors.column(name).to_numpy(), return_index=True)[1])
+
+
 def _best(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The k nearest candidates of each query of a block."""
+    candidates, queries = _once(candidates, "vec_id"), _once(queries, "query_id")
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if len(candidates) and len(queries):
         ids, rows = candidates.column("vec_id").to_numpy(), matrix(candidates.column("embedding"))
@@ -139,6 +145,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 20, reca
     vec_id. Vectors that are null, zero or hold null or non-finite components take no part, and
     vectors of another length than the query's are no candidates. ``recall`` is the share of true
     neighbours that the visited parts held in the sample. With fewer candidates than ``k`` all are returned.
+    Repeated rows count once, and an empty table gives no rows.
     """
     vectors = materialize(vectors.where(usable("embedding")).select("vec_id", "embedding", queries.alias("asked")), "vectors")
     router = learn_router(sample(vectors, SAMPLED), k, recall)
@@ -146,11 +153,14 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, k: int = 20, reca
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("embedding")
-            fits = np.diff(column.offsets.to_numpy()) == len(router.weights) - 1
-            parts = np.full((len(fits), router.visits), -1)
+            length = np.diff(column.offsets.to_numpy()).astype(np.int64)
+            fits = length == len(router.weights) - 1
+            parts = [[-each] for each in length]  # vectors of any other length have a part of their own
             if fits.any():
-                parts[fits] = router.ranked(matrix(column.filter(pa.array(fits))))[:, : router.visits]
-            yield pa.record_batch([*batch.columns, pa.array(list(parts), pa.list_(pa.int64()))], names=[*batch.schema.names, "parts"])
+                ranked = router.ranked(matrix(column.filter(pa.array(fits))))[:, : router.visits]
+                for i, visited in zip(np.flatnonzero(fits), ranked):
+                    parts[i] = visited
+            yield pa.record_batch([*batch.columns, pa.array(parts, pa.list_(pa.int64()))], names=[*batch.schema.names, "parts"])
 
     routed = materialize(vectors.mapInArrow(route, StructType([*vectors.schema]).add("parts", ArrayType(LongType()))), "routed")
     own = F.col("parts")[0]

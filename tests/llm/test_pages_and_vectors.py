@@ -84,3 +84,16 @@ def test_nearest_match_brute_force(spark):
     assert right >= 0.9 * 5 * 17
     assert nearest_neighbours(frame.where("false"), F.lit(True)).count() == 0
     assert nearest_neighbours(frame.where("vec_id < 3"), F.lit(True)).count() == 6
+
+
+def test_nearest_with_repeated_rows_and_vectors_of_another_length(spark):
+    """Made-up vectors: enough of one length to learn parts, eight of another, and every row twice."""
+    random = np.random.default_rng(5)
+    rows = [(i, random.normal(size=8).tolist()) for i in range(200)] + [(200 + i, random.normal(size=3).tolist()) for i in range(8)]
+    frame = spark.createDataFrame(rows * 2, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id").isin(0, 200), k=5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank) for r in found] == [(q, rank) for q in (0, 200) for rank in range(1, 6)]
+    short = np.array([vector for _, vector in rows[200:]])
+    score = short @ short[0]
+    assert [r.vec_id for r in found[5:]] == [200 + i for i in np.argsort(-score) if i][:5]
+    assert len({r.vec_id for r in found[:5]}) == 5
