@@ -8,6 +8,7 @@ import os
 from pkgrisk import streaming as ST
 from pkgrisk.operators.keyed import KeyedTable
 from pkgrisk.operators.issues import issue_state_view, merge_issue_events
+from pkgrisk.jobs import streams
 
 UTC = dt.timezone.utc
 DL_SCHEMA = (
@@ -71,6 +72,15 @@ def test_daily_totals_survive_restart_and_batching(spark, scratch):
     assert got == _expected_totals(DOWNLOAD_FILES)
 
 
+def test_daily_totals_of_a_table_of_several_files(spark, scratch):
+    root = f"{scratch}/downloads-in-files"
+    for rows in DOWNLOAD_FILES:
+        spark.createDataFrame(rows, DL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/downloads.parquet")
+    assert {tuple(r) for r in streams.downloads_daily_stream(spark, root).collect()} == _expected_totals(DOWNLOAD_FILES)
+    spark.createDataFrame([], DL_SCHEMA).write.parquet(f"{root}/none/downloads.parquet")
+    assert streams.downloads_daily_stream(spark, f"{root}/none").collect() == []
+
+
 def _ev(eid, issue, updated_day, state):
     return (eid, issue, "public", " pkg", dt.datetime(2025, 1, 1, tzinfo=UTC),
             dt.datetime(2025, 1, updated_day, tzinfo=UTC), state, "t", ["bug"])
