@@ -112,6 +112,14 @@ def test_issue_stream_keeps_newest_state(spark, scratch):
     assert got == {10: ("pkg", "closed", 3), 11: ("pkg", None, 1), 12: ("pkg", "closed", 2)}
 
 
+def test_issue_states_of_a_table_of_several_files(spark, scratch):
+    root = f"{scratch}/issues-in-files"
+    for rows in (ISSUE_EVENTS[:3], ISSUE_EVENTS[3:]):
+        spark.createDataFrame(rows, ISSUE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/issues.parquet")
+    got = {r.issue_id: (r.package, r.state, r.events) for r in streams.issue_state_stream(spark, root).collect()}
+    assert got == {10: ("pkg", "closed", 3), 11: ("pkg", None, 1), 12: ("pkg", "closed", 2)}
+
+
 def _merged(spark, path, splits):
     for part in splits:
         states = merge_issue_events(path, spark.createDataFrame(part, ISSUE_SCHEMA))
