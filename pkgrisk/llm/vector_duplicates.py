@@ -1,17 +1,15 @@
-"""Near-duplicate vectors: all pairs above a cosine threshold, by traversing cover trees in pairs.
+"""Near-duplicate vectors: all pairs above a cosine threshold, by comparing ball trees in pairs.
 
 On unit vectors a cosine is a distance. The vectors are dealt into cells around a few
-far-apart centres, and cells into blocks that fit a task. Each block has a cover
-tree: nested levels whose balls halve in radius. Two trees are walked together from
-the top; two balls that are further apart than their radii plus the threshold's
-distance hold no pair and are left at once, all others are opened. Cells are pruned
+far-apart centres, and cells into blocks that fit a task. Each block has a ball tree. Two
+leaves that are further apart than their radii plus the threshold's distance hold no
+pair and are left at once; all others are compared by one matrix product. Cells are pruned
 by the same bound before any of their vectors meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,90 +23,62 @@ from .vectors import matrix, sample, unit, usable
 
 #: Cells around far-apart centres; these are picked from a sample of at most this many vectors.
 CELLS, SAMPLED = 16, 2000
-#: Vectors of a block.
-BLOCK = 4096
-#: Radii of the tree's levels; below the last one come single vectors.
-RADII = (1.0, 0.5, 0.25, 0.125)
+#: Components in a block, which are 32,768 vectors of 64. Each block is sent to every other one that it may have links with.
+BLOCK = 1 << 21
+#: Vectors of a ball tree's leaf, and leaves that another leaf is multiplied with at a time.
+LEAF, MULTIPLIED = 512, 16
 #: Added to every bound, so that rounding never prunes a pair.
 SLACK = 1e-9
-#: Pairs of balls that are opened at a time.
-OPENED = 1 << 20
-
-
-class Level(NamedTuple):
-    """Balls of one level: centre, true radius, and the range of their parts in the next level."""
-
-    centre: np.ndarray
-    radius: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
-
-
-def cover_tree(points: np.ndarray) -> list[Level]:
-    """Levels from the widest balls to single points. A ball's centre is also the centre of its first part."""
-    groups = [np.arange(len(points))]
-    levels = []
-    for radius in RADII:
-        parts: list[np.ndarray] = []
-        counts = []
-        for group in groups:
-            before = len(parts)
-            while len(group):
-                far = 2 - 2 * (points[group] @ points[group[0]]) > radius * radius
-                far[0] = False
-                parts.append(group[~far])
-                group = group[far]
-            counts.append(len(parts) - before)
-        if levels:
-            last = np.cumsum(counts)
-            levels[-1] = levels[-1]._replace(first=last - counts, last=last)
-        centre = np.array([g[0] for g in parts])
-        true = [np.sqrt(max(0.0, (2 - 2 * points[g] @ points[g[0]]).max())) if len(g) > 1 else 0.0 for g in parts]
-        levels.append(Level(centre, np.array(true), centre, centre))
-        groups = parts
-    last = np.cumsum([len(g) for g in groups])
-    levels[-1] = levels[-1]._replace(first=last - [len(g) for g in groups], last=last)
-    order = np.concatenate(groups)
-    return [*levels, Level(order, np.zeros(len(order)), order, order)]
-
-
-def _open(level: Level, other: Level, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of parts of the balls ``i`` and ``j``, some at a time."""
-    wide, high = level.last[i] - level.first[i], other.last[j] - other.first[j]
-    end = np.cumsum(wide * high)
-    at = 0
-    while at < len(i):
-        upto = max(at + 1, int(np.searchsorted(end, (end[at - 1] if at else 0) + OPENED, side="right")))
-        size = (wide * high)[at:upto]
-        pair = np.repeat(np.arange(at, upto), size)
-        place = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-        yield level.first[i[pair]] + place // high[pair], other.first[j[pair]] + place % high[pair]
-        at = upto
+
+
+def leaves(points: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in the leaves of a ball tree. Each ball is halved between two of its rows that are far apart."""
+    balls, found = [np.arange(len(points))], []
+    while balls:
+        rows = balls.pop()
+        if len(rows) <= LEAF:
+            found.append(rows)
+            continue
+        inside = points[rows]
+        one = inside[(inside @ inside[0]).argmin()]
+        other = inside[(inside @ one).argmin()]
+        order = np.argpartition(inside @ (one - other), len(rows) // 2)
+        balls += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
+    return found
+
+
+def _balls(points: np.ndarray, groups: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and radius of each group of rows."""
+    centre = np.array([points[rows].mean(0) for rows in groups])
+    return centre, np.array([np.linalg.norm(points[rows] - c, axis=1).max() for rows, c in zip(groups, centre)])
 
 
 def close_pairs(one: np.ndarray, other: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Indexes of all pairs of unit vectors with at least this cosine, one from each side, found from their cover trees."""
-    left, right = cover_tree(one), cover_tree(other) if other is not one else None
-    right = right or left
-    reach = np.sqrt(2 - 2 * cosine) + SLACK
+    """Indexes of all pairs of unit vectors with at least this cosine, one from each side, found from their ball trees.
 
-    def walk(depth: int, i: np.ndarray, j: np.ndarray, near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        a, b = left[depth], right[depth]
-        if depth == len(left) - 1:
-            keep = near >= cosine
-            yield a.centre[i[keep]], b.centre[j[keep]]
-            return
-        keep = np.sqrt(np.maximum(2 - 2 * near, 0)) <= a.radius[i] + b.radius[j] + reach
-        for x, y in _open(a, b, i[keep], j[keep]):
-            dots = np.einsum("ij,ij->i", one[left[depth + 1].centre[x]], other[right[depth + 1].centre[y]])
-            yield from walk(depth + 1, x, y, dots)
-
-    a, b = left[0], right[0]
-    for at in range(0, len(a.centre), 512):
-        near = one[a.centre[at : at + 512]] @ other[b.centre].T
-        bound = reach + a.radius[at : at + 512, None] + b.radius[None, :]
-        i, j = np.nonzero(2 - 2 * near <= bound * bound)
-        yield from walk(0, i + at, j, near[i, j])
+    Leaves that are close enough are multiplied in single precision; cosines within its
+    rounding error of the threshold are computed again in double precision.
+    """
+    left = leaves(one)
+    right = left if other is one else leaves(other)
+    (a, wide), (b, high) = _balls(one, left), _balls(other, right)
+    reach = np.sqrt(2 - 2 * cosine) + SLACK
+    error = (one.shape[1] + 8) * 2.0**-23
+    single = other.astype(np.float32)
+    for rows, centre, radius in zip(left, a, wide):
+        near = np.flatnonzero(np.linalg.norm(b - centre, axis=1) <= radius + high + reach)
+        part = one[rows].astype(np.float32)
+        for at in range(0, len(near), MULTIPLIED):
+            columns = np.concatenate([right[k] for k in near[at : at + MULTIPLIED]])
+            dots = part @ single[columns].T
+            i, j = np.divmod(np.flatnonzero(dots >= np.float32(cosine - error)), len(columns))
+            keep = dots[i, j] > cosine + error
+            unsure = np.flatnonzero(~keep)
+            for k in range(0, len(unsure), 1 << 16):
+                again = unsure[k : k + (1 << 16)]
+                keep[again] = np.einsum("ij,ij->i", one[rows[i[again]]], other[columns[j[again]]]) >= cosine
+            if keep.any():
+                yield rows[i[keep]], columns[j[keep]]
 
 
 def _components(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -193,7 +163,9 @@ def vector_duplicates(vectors: DataFrame, *, cosine: float = 0.95) -> DataFrame:
         or 0 <= a.cell < b.cell
         and np.sqrt(max(0.0, 2 - 2 * float(centres[a.cell] @ centres[b.cell]))) <= a.radius + b.radius + reach
     ]
-    parts = F.coalesce(*[F.when(F.col("cell") == c.cell, -(-c.n // BLOCK)) for c in cells], F.lit(1)) if cells else F.lit(1)
+    # a cell below 0 holds the vectors of another length, which is its number
+    many = {c.cell: -(-c.n * (centres.shape[1] if c.cell >= 0 else -c.cell) // BLOCK) for c in cells}
+    parts = F.coalesce(*[F.when(F.col("cell") == cell, n) for cell, n in many.items()], F.lit(1))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
 
     def pack(table: pa.Table) -> pa.Table:
@@ -214,7 +186,7 @@ def vector_duplicates(vectors: DataFrame, *, cosine: float = 0.95) -> DataFrame:
     pairs = pairs.join(blocks.select(F.col("name").alias("a"), F.col("block").alias("left")), "a")
     pairs = pairs.join(blocks.select(F.col("name").alias("b"), F.col("block").alias("right")), "b")
     pairs = pairs.select("a", "b", "left", "right", F.lit(single).alias("single"))
-    pairs = pairs.repartition(max(len(meet), 1), F.xxhash64("a", "b"))
+    pairs = pairs.repartition(max(sum(many[a] * many[b] for a, b in meet), 1), F.xxhash64("a", "b"))
     found = materialize(pairs.mapInArrow(lambda b: _compare(b, cosine), "vec_id long, links long, with_id long"), "links")
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

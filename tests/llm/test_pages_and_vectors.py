@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pkgrisk.llm.archives import digest, read_archives, write_archives
 from pkgrisk.llm.nearest import nearest_neighbours
 from pkgrisk.llm.url_rules import UrlRule, judge_urls
-from pkgrisk.llm.vector_duplicates import vector_duplicates
+from pkgrisk.llm.vector_duplicates import LEAF, close_pairs, leaves, vector_duplicates
 
 RULES = [UrlRule("allow", "com", "/"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/")]
 
@@ -70,6 +70,21 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_duplicates(frame.where("false")).count() == 0
 
 
+def test_pairs_across_leaves_match_all_pairs():
+    """Made-up clusters that are larger than a leaf, and single vectors."""
+    random = np.random.default_rng(3)
+    rows = np.repeat(random.normal(size=(4, 24)), 700, axis=0) + random.normal(size=(2800, 24)) * 0.2
+    rows = np.vstack([rows, random.normal(size=(700, 24))])
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    parts = leaves(rows)
+    assert max(map(len, parts)) <= LEAF and sorted(np.concatenate(parts)) == list(range(len(rows)))
+    for one, other in ((rows, rows), (rows[::2], rows[1::2])):
+        found = np.zeros((len(one), len(other)), int)
+        for i, j in close_pairs(one, other, 0.95):
+            np.add.at(found, (i, j), 1)
+        assert (found == (one @ other.T >= 0.95)).all() and found.sum() > 10_000
+
+
 def test_nearest_match_brute_force(spark):
     frame, rows, _ = vectors(spark)
     found: dict[int, list] = {}
